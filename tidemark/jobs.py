@@ -6,7 +6,7 @@ Used by the command line (``python -m tidemark``) and by the test suite.
 
 from __future__ import annotations
 
-from .plans import market, retail
+from .plans import indicators, market, retail
 
 JOBS = {
     # retail bronze and silver
@@ -58,4 +58,27 @@ JOBS = {
     "symbol_list": market.symbol_list_job,
     "universe_filter": market.universe_filter_job,
     "intraday_sparkline": market.intraday_sparkline_job,
+    # indicators
+    "ind_sma": indicators.ind_sma_job,
+    "ind_ema": indicators.ind_ema_job,
+    "ind_wma": indicators.ind_wma_job,
+    "ind_dema": indicators.ind_dema_job,
+    "ind_tema": indicators.ind_tema_job,
+    "ind_vwap": indicators.ind_vwap_job,
+    "ind_bollinger": indicators.ind_bollinger_job,
+    "ind_envelope": indicators.ind_envelope_job,
+    "ind_parabolic_sar": indicators.ind_parabolic_sar_job,
+    "ind_ichimoku": indicators.ind_ichimoku_job,
+    "ind_rsi": indicators.ind_rsi_job,
+    "ind_macd": indicators.ind_macd_job,
+    "ind_stochastic": indicators.ind_stochastic_job,
+    "ind_cci": indicators.ind_cci_job,
+    "ind_williams_r": indicators.ind_williams_r_job,
+    "ind_mfi": indicators.ind_mfi_job,
+    "ind_adx": indicators.ind_adx_job,
+    "ind_obv": indicators.ind_obv_job,
+    "ind_atr": indicators.ind_atr_job,
+    "ind_roc": indicators.ind_roc_job,
+    "ind_cmf": indicators.ind_cmf_job,
+    "indicator_lines": indicators.indicator_lines_job,
 }
