@@ -6,7 +6,7 @@ Used by the command line (``python -m tidemark``) and by the test suite.
 
 from __future__ import annotations
 
-from .plans import indicators, market, retail
+from .plans import indicators, logs, market, metrics, news, retail
 
 JOBS = {
     # retail bronze and silver
@@ -81,4 +81,25 @@ JOBS = {
     "ind_roc": indicators.ind_roc_job,
     "ind_cmf": indicators.ind_cmf_job,
     "indicator_lines": indicators.indicator_lines_job,
+    # logs
+    "log_events": logs.log_events_job,
+    "log_parse_access": logs.log_parse_access_job,
+    "log_parse_producer": logs.log_parse_producer_job,
+    "log_multiline_join": logs.log_multiline_join_job,
+    "log_error_search": logs.log_error_search_job,
+    "log_retention_tier": logs.log_retention_tier_job,
+    "request_metrics_from_logs": logs.request_metrics_from_logs_job,
+    # metrics
+    "counter_rate": metrics.counter_rate_job,
+    "error_ratio": metrics.error_ratio_job,
+    "latency_quantiles": metrics.latency_quantiles_job,
+    "availability": metrics.availability_job,
+    "lag_by_topic": metrics.lag_by_topic_job,
+    "topk_lag_series": metrics.topk_lag_series_job,
+    "threshold_alerts": metrics.threshold_alerts_job,
+    "memory_pressure": metrics.memory_pressure_job,
+    # news
+    "news_ingest": news.news_ingest_job,
+    "news_feed": news.news_feed_job,
+    "news_trim_per_source": news.news_trim_per_source_job,
 }
