@@ -6,7 +6,10 @@ Used by the command line (``python -m tidemark``) and by the test suite.
 
 from __future__ import annotations
 
-from .plans import indicators, logs, market, metrics, news, retail
+from .plans import indicators, logs, market, metrics, news, retail, star, tables
+from .streaming import bronze as bronze_streams
+from .streaming import market as market_streams
+from .streaming import retail as retail_streams
 
 JOBS = {
     # retail bronze and silver
@@ -102,4 +105,16 @@ JOBS = {
     "news_ingest": news.news_ingest_job,
     "news_feed": news.news_feed_job,
     "news_trim_per_source": news.news_trim_per_source_job,
+    # streams
+    "bronze_ingest_retail": bronze_streams.bronze_ingest_retail_job,
+    "bronze_stream_fleet": bronze_streams.bronze_stream_fleet_job,
+    "stream_trade_candles": market_streams.stream_trade_candles_job,
+    "stream_latest_tick": market_streams.stream_latest_tick_job,
+    "stream_trade_dedup": market_streams.stream_trade_dedup_job,
+    "stream_monotonic_bars": market_streams.stream_monotonic_bars_job,
+    "customer_current_upsert": retail_streams.customer_current_upsert_job,
+    # silver build and table maintenance
+    "silver_star_build": star.silver_star_build_job,
+    "key_uniqueness_report": star.key_uniqueness_report_job,
+    "table_time_travel": tables.table_time_travel_job,
 }
