@@ -122,8 +122,10 @@ def compact_bars(bars: DataFrame, key=("symbol", "resolution", "source", "time")
 
 def clean_trades(trades: DataFrame) -> DataFrame:
     """One trade per trade_id (first delivery), symbol cleaned, time in ms, positive price."""
+    # among copies delivered at the same instant, one carrying a price wins over one without
     first = earliest_by(trades.filter(F.col("trade_id").isNotNull()), ["trade_id"],
-                        ["ingest_ts"], payload=["symbol", "trade_time", "price", "quantity", "side", "ingest_ts"])
+                        ["ingest_ts", F.col("price").isNull()],
+                        payload=["symbol", "trade_time", "price", "quantity", "side", "ingest_ts"])
     return (first.select("trade_id", clean_symbol("symbol").alias("symbol"),
                          epoch_ms("trade_time").alias("trade_time"), "price", "quantity", "side",
                          "ingest_ts")

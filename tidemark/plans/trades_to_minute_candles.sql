@@ -1,7 +1,7 @@
 -- One-minute OHLCV candles from de-duplicated, cleaned trades.
 WITH first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY ingest_ts, symbol, trade_time, price,
-         quantity, side) AS rn FROM trades WHERE trade_id IS NOT NULL) WHERE rn = 1
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY ingest_ts, price IS NULL, symbol NULLS FIRST,
+         trade_time NULLS FIRST, price NULLS FIRST, quantity NULLS FIRST, side NULLS FIRST) AS rn FROM trades WHERE trade_id IS NOT NULL) WHERE rn = 1
 ), t AS (
   SELECT trade_id, upper(trim(symbol)) AS symbol,
          CASE WHEN trade_time < 1000000000000 THEN trade_time * 1000 ELSE trade_time END AS trade_time, price, quantity
