@@ -25,8 +25,9 @@ def schema_id(value: str = "value") -> Column:
 
 
 def payload_size(value: str = "value") -> Column:
-    """Body size in bytes (value length minus the header, floored at 0)."""
-    return F.greatest(F.length(_v(value)) - HEADER_BYTES, F.lit(0)).cast("int")
+    """Body size in bytes (value length minus the header, floored at 0); null for a null value."""
+    v = _v(value)
+    return F.when(v.isNotNull(), F.greatest(F.length(v) - HEADER_BYTES, F.lit(0))).cast("int")
 
 
 def has_header(value: str = "value") -> Column:
