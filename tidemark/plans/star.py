@@ -1,4 +1,4 @@
-"""Silver star schema: table registry, dependency-ordered build, key checks, snapshot replace."""
+"""Silver star schema: table registry, dependency-ordered build, key checks, versioned replace."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from ..sources.sinks import write_snapshot
 from ..sources.tables import Catalog
+from ..sources.versions import VersionedTable
 from . import market, retail
 
 
@@ -21,6 +21,8 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     depends_on: tuple[str, ...] = field(default_factory=tuple)
+    # sort inside each file so row-group min/max statistics let readers skip on these columns
+    cluster_by: tuple[str, ...] = ()
 
 
 SILVER: dict[str, TableSpec] = {s.name: s for s in [
@@ -40,7 +42,10 @@ SILVER: dict[str, TableSpec] = {s.name: s for s in [
     TableSpec("fact_inventory_position",
               lambda spark, raw, deps: retail.fact_inventory_position(raw, deps["dim_warehouse"],
                                                                       deps["dim_product_catalog"]),
-              ("change_id",), ("warehouse_sk",), ("dim_warehouse", "dim_product_catalog", "dim_date")),
+              # warehouse_sk names one warehouse version: as a folder partition it would write
+              # one directory of tiny files per version, so the rows are clustered on it instead
+              ("change_id",), (), ("dim_warehouse", "dim_product_catalog", "dim_date"),
+              cluster_by=("warehouse_sk", "change_id")),
     TableSpec("fact_customer_engagement",
               lambda spark, raw, deps: retail.fact_customer_engagement(raw, deps["dim_customer_profile"],
                                                                        deps["dim_product_catalog"]),
@@ -103,23 +108,30 @@ def assert_keys(report: DataFrame) -> None:
 
 
 def build_silver(spark: SparkSession, raw: DataFrame, root: str, selection="all") -> DataFrame:
-    """Build the chosen tables in dependency order, check keys, replace each snapshot under ``root``.
+    """Build the chosen tables in dependency order under ``root``, one versioned table each.
 
-    Each table is read back from its snapshot before dependants use it, so
-    facts join the stored dimensions instead of recomputing them.
+    Each table is computed once: its rows are staged as a new version, the
+    key check reads the staged files, and only a table that passes is
+    published (a failing one raises and stays invisible to readers).
+    Dependants join the stored dimensions instead of recomputing them.
+    Returns the key report of the published tables.
     """
     built: dict[str, DataFrame] = {}
     reports = []
     raw = retail.messages(raw)
     for name in build_order(resolve(selection)):
         spec = SILVER[name]
+        table = VersionedTable(spark, f"{root}/{name}")
         df = spec.build(spark, raw, built)
-        report = key_stats(df, name, spec.key)
+        if spec.cluster_by:
+            df = df.sortWithinPartitions(*spec.cluster_by)
+        version, rows = table.stage(df, partition_by=list(spec.partition_by))
+        staged = spark.read.parquet(table.path_of(version))
+        report = key_stats(staged, name, spec.key)
         assert_keys(report)
-        path = f"{root}/{name}"
-        write_snapshot(df, path, spec.partition_by)
-        built[name] = spark.read.parquet(path)
-        reports.append(key_stats(built[name], name, spec.key))
+        table.publish(version, rows, "replace")
+        built[name] = staged
+        reports.append(report)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

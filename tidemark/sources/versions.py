@@ -11,8 +11,6 @@ the same ``VersionedTable`` object are removed from storage as well.
 from __future__ import annotations
 
 import datetime as dt
-import shutil
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,23 +70,37 @@ class VersionedTable:
     def path_of(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
-    def commit(self, df: DataFrame, version: int | None = None, operation: str = "write",
-               partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version (or re-write ``version`` idempotently) and log it."""
+    def stage(self, df: DataFrame, version: int | None = None,
+              partition_by: list[str] | None = None) -> tuple[int, int]:
+        """Write ``df`` as the folder of a new version without logging it.
+
+        Readers see only logged versions, so a staged folder stays invisible
+        until ``publish``; a check can read it back first. Returns
+        (version, rows written), the rows counted during the write.
+        """
         if version is None:
             cur = self.latest_version()
             version = 0 if cur is None else cur + 1
-        obs = Observation(f"commit_{version}")
+        obs = Observation(f"stage_{version}")
         w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path_of(version))
-        rows = int(obs.get.get("rows", 0))
         self._written.add(version)
+        return version, int(obs.get.get("rows", 0))
+
+    def publish(self, version: int, rows: int, operation: str = "write") -> int:
+        """Log a staged version, making it the newest readable one."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._append_log([(version, now, rows, operation, False)])
         return version
 
+    def commit(self, df: DataFrame, version: int | None = None, operation: str = "write",
+               partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as a new version (or re-write ``version`` idempotently) and log it."""
+        version, rows = self.stage(df, version, partition_by)
+        return self.publish(version, rows, operation)
+
     # ------------------------------------------------------------------ read
     def read(self, version: int | None = None, as_of: str | None = None) -> DataFrame:
         """Version ``version``, or the newest live version committed at or before ``as_of``, or the newest."""
@@ -116,6 +128,12 @@ class VersionedTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._append_log([(r.version, now, r.rows, "expire", True) for r in gone])
         for r in gone:
-            if r.version in self._written and "://" not in self.root:
-                shutil.rmtree(self.path_of(r.version), ignore_errors=True)
+            if r.version in self._written:
+                self._remove(self.path_of(r.version))
         return [r.version for r in gone]
+
+    def _remove(self, path: str) -> None:
+        """Delete a version folder this object wrote (any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
