@@ -72,3 +72,42 @@ def test_build_order_and_key_failures(spark):
     assert (r.row_count, r.duplicate_keys, r.null_keys, r.ok) == (3, 1, 1, False)
     with pytest.raises(ValueError, match="t"):
         star.assert_keys(report)
+
+
+def test_staged_version_is_invisible_until_published(spark):
+    t = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "t"))
+    v, rows = t.stage(spark.range(4))
+    assert (v, rows) == (0, 4)
+    assert t.versions().count() == 0
+    t.publish(v, rows)
+    assert t.read().count() == 4 and t.latest_version() == 0
+
+
+def test_silver_build_publishes_every_table_with_clean_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    raw = read_table(spark, data_dir("odd"), "retail_messages")
+    report = {r.table_name: r for r in star.build_silver(spark, raw, root).collect()}
+    assert set(report) == set(star.SILVER)
+    assert all(r.ok for r in report.values())
+    for name in star.SILVER:
+        assert VersionedTable(spark, os.path.join(root, name)).read().count() == report[name].row_count
+
+
+def test_compaction_keeps_one_row_per_key_in_few_files(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    base = data_dir("odd")
+    pairs = []
+    for name in ("bars", "quotes"):
+        src = os.path.join(root, f"{name}_small")
+        # the same rows landed twice, in many small files
+        df = read_table(spark, base, name)
+        df.unionByName(df).repartition(16).write.parquet(src)
+        pairs.append((name, src, os.path.join(root, f"{name}_compact")))
+    reports = {r["table"]: r for r in tables.compact_tables(spark, pairs)}
+    for name, src, dst in pairs:
+        key = list(tables.COMPACTION_KEYS[name][0])
+        out = spark.read.parquet(dst)
+        assert reports[name]["rows_before"] == spark.read.parquet(src).count()
+        assert reports[name]["rows_after"] == out.count()
+        assert out.count() == out.select(*key).distinct().count()
+        assert out.count() == spark.read.parquet(src).select(*key).distinct().count()

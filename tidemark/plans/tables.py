@@ -54,30 +54,33 @@ def rebuild_minute_tables(spark: SparkSession, bars: DataFrame, root: str) -> di
     return {"rows_before": n, "kept": kept, "removed": n - kept, "written": True}
 
 
-# (table, key) pairs compacted by the maintenance job; each table has its own key.
+# Key of each table compacted by the maintenance job, and the column that picks the copy kept
+# among rows sharing that key (bars keep the highest-volume copy instead).
 COMPACTION_KEYS = {
-    "bars": ("symbol", "resolution", "source", "time"),
-    "quotes": ("symbol", "board_id", "ingest_ts"),
-    "securities": ("symbol", "board_id", "trade_date", "sent_at"),
+    "bars": (("symbol", "resolution", "source", "time"), None),
+    "quotes": (("symbol", "board_id", "ingest_ts"), "ingest_ts"),
+    "securities": (("symbol", "board_id", "trade_date", "sent_at"), "sent_at"),
 }
 
 
+def _dedup_for(name: str):
+    key, newest = COMPACTION_KEYS[name]
+    if newest is None:
+        return lambda df: market.compact_bars(df, key)
+    return lambda df: market.latest_by(df, list(key), [newest], payload=[c for c in df.columns if c not in key])
+
+
 def compact_tables(spark: SparkSession, pairs: list[tuple[str, str, str]]) -> list[dict]:
     """Compact each (table name, source path, target path) with that table's own key."""
     out = []
     for name, src, dst in pairs:
-        key = COMPACTION_KEYS[name]
+        key = COMPACTION_KEYS[name][0]
         sort = ["time"] if "time" in key else [k for k in key if k != "symbol"]
-
-        def dedup(df, key=key):
-            return market.latest_by(df, list(key), ["ingest_ts" if "ingest_ts" in df.columns else "sent_at"],
-                                    payload=[c for c in df.columns if c not in key]) if name != "bars" \
-                else market.compact_bars(df, key)
-        out.append({"table": name, **compact(spark, src, dst, dedup, "symbol", sort)})
+        out.append({"table": name, **compact(spark, src, dst, _dedup_for(name), "symbol", sort)})
     return out
 
 
-def time_travel_demo(spark: SparkSession, bars: DataFrame, root: str, cutoff: str = "2025-01-02 00:00:00") -> DataFrame:
+def snapshot_versions(spark: SparkSession, bars: DataFrame, root: str, cutoff: str = "2025-01-02 00:00:00") -> DataFrame:
     """Keep clean-bar snapshots as versions: v0 = bars fetched before ``cutoff``, v1 = all bars;
     expire everything but the newest version; return the commit log."""
     table = VersionedTable(spark, root)
@@ -90,4 +93,4 @@ def time_travel_demo(spark: SparkSession, bars: DataFrame, root: str, cutoff: st
 # --------------------------------------------------------------------------- job entry points
 
 def table_time_travel_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return time_travel_demo(spark, Catalog(spark, base_dir).bars, run_folder(spark, "bars_versions"))
+    return snapshot_versions(spark, Catalog(spark, base_dir).bars, run_folder(spark, "bars_versions"))
