@@ -91,3 +91,31 @@ def test_trade_candles_break_time_ties_by_trade_id(spark):
     t = spark.createDataFrame(rows, "symbol string, trade_time long, trade_id long, price double, quantity long")
     r = trades_to_candles(t).collect()[0]
     assert (r.open, r.close, r.high, r.low, r.volume, r.trades) == (10.0, 13.0, 13.0, 10.0, 500, 4)
+
+
+def test_version_lookup_matches_a_range_join(spark):
+    from tidemark.operators.temporal import version_lookup
+    rng = random.Random(7)
+    far = dt.datetime(9999, 12, 31)
+    dims = []
+    for k in (1, 2, 3):
+        start = 0
+        for v in range(rng.randint(1, 5)):
+            end = start + rng.randint(30, 300)
+            last = v == 4 or rng.random() < 0.3
+            dims.append((k, ts(start), far if last else ts(end), f"k{k}v{v}"))
+            if last:
+                break
+            start = end + rng.choice([0, 0, 20])  # some versions leave a gap
+    # hot key 1, a key with no versions, null key, null time, exact boundaries
+    facts = [(i, 1, ts(rng.randint(-20, 2000))) for i in range(300)]
+    facts += [(1000, 4, ts(10)), (1001, None, ts(10)), (1002, 2, None)]
+    facts += [(2000 + i, d[0], d[1]) for i, d in enumerate(dims)]
+    facts += [(3000 + i, d[0], d[2]) for i, d in enumerate(dims) if d[2] != far]
+    fact = spark.createDataFrame(facts, "id int, k int, t timestamp")
+    dim = spark.createDataFrame(dims, "k int, valid_from timestamp, valid_to timestamp, name string")
+    got = version_lookup(fact, dim, "k", "k", "t", [("name", "dim_name")])
+    want = fact.join(dim, (fact.k == dim.k) & (dim.valid_from <= fact.t) & (fact.t < dim.valid_to),
+                     "left").select(fact.id, fact.k, fact.t, dim.name.alias("dim_name"))
+    assert got.columns == ["id", "k", "t", "dim_name"]
+    assert sorted(got.collect()) == sorted(want.collect())

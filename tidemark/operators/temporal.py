@@ -1,10 +1,16 @@
 """Temporal (as-of-version) lookup of type-2 dimension rows.
 
-Equality on the business key plus ``valid_from <= ts < valid_to``. Spark plans
-this as an equi-join on the key with the range as a residual condition (sort
-merge or broadcast hash, chosen at run time by AQE from the measured dimension
-size), never as a nested loop. Versions of one key do not overlap, so each
-fact row matches at most one version and the join never multiplies rows.
+Each fact row gets the dimension version of its key with
+``valid_from <= ts < valid_to``. A join on the key with the range as a
+residual condition would compare every fact of a key with every version of
+that key, which explodes when a popular key has both many facts and many
+versions. Instead facts and versions are put in one sequence per key ordered
+by time (a version before a fact at the same instant), and each fact takes
+the running latest version before it; the window is computed per key and
+hour chunk with a carry from earlier chunks, so a key holding a large share
+of the rows is still spread over many tasks. Versions of one key do not
+overlap, so the latest version starting at or before ``ts`` is the only
+candidate; it applies when ``ts`` is also before its ``valid_to``.
 """
 
 from __future__ import annotations
@@ -14,12 +20,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sequence import hour_chunk, running_max_with_carry
+
 
 def version_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    ts: str, take: Sequence[tuple[str, str]]) -> DataFrame:
-    """Left-join ``dim`` columns (``take`` = [(dim_col, out_name)]) valid at ``fact[ts]``."""
-    d = dim.select(F.col(dim_key).alias("__k"), F.col("valid_from").alias("__vf"),
-                   F.col("valid_to").alias("__vt"),
+    """Fact rows plus ``dim`` columns (``take`` = [(dim_col, out_name)]) of the version valid
+    at ``fact[ts]``; null columns when no version is valid (left-join semantics, no row lost)."""
+    fact_cols = fact.columns
+    key_type = fact.schema[fact_key].dataType
+    ver = F.struct(F.col("valid_from").alias("vf"), F.col("valid_to").alias("vt"),
                    *[F.col(src).alias(dst) for src, dst in take])
-    cond = ((fact[fact_key] == d["__k"]) & (d["__vf"] <= fact[ts]) & (fact[ts] < d["__vt"]))
-    return fact.join(d, cond, "left").drop("__k", "__vf", "__vt")
+    ver_type = dim.select(ver.alias("v")).schema["v"].dataType
+    row_type = fact.select(F.struct(*[F.col(f"`{c}`") for c in fact_cols]).alias("r")).schema["r"].dataType
+
+    keyed = fact.filter(F.col(fact_key).isNotNull() & F.col(ts).isNotNull())
+    facts = keyed.select(F.col(fact_key).alias("__k"), F.col(ts).alias("__t"), F.lit(1).alias("__kind"),
+                         F.lit(None).cast(ver_type).alias("__ver"),
+                         F.struct(*[F.col(f"`{c}`") for c in fact_cols]).alias("__row"))
+    versions = (dim.filter(F.col(dim_key).isNotNull() & F.col("valid_from").isNotNull())
+                .select(F.col(dim_key).cast(key_type).alias("__k"), F.col("valid_from").alias("__t"),
+                        F.lit(0).alias("__kind"), ver.alias("__ver"),
+                        F.lit(None).cast(row_type).alias("__row")))
+    seq = running_max_with_carry(facts.unionByName(versions), ["__k"], ["__t", "__kind"], "__ver",
+                                 hour_chunk("__t"), "__cur")
+    valid = F.col("__t") < F.col("__cur.vt")
+    matched = seq.filter(F.col("__kind") == 1).select(
+        *[F.col(f"__row.`{c}`").alias(c) for c in fact_cols],
+        *[F.when(valid, F.col(f"__cur.{dst}")).alias(dst) for _, dst in take])
+
+    loose = fact.filter(F.col(fact_key).isNull() | F.col(ts).isNull()).select(
+        *[F.col(f"`{c}`") for c in fact_cols],
+        *[F.lit(None).cast(ver_type[dst].dataType).alias(dst) for _, dst in take])
+    return matched.unionByName(loose)
