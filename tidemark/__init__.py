@@ -11,4 +11,13 @@ Every job is a DataFrame -> DataFrame function; nothing is collected to the
 Spark driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside tasks (pandas group functions, pandas UDFs)
+# travels with the task by value, so executors need not have this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
