@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.candles import resample, resample_all, trades_to_candles
 from tidemark.operators.latest import earliest_by, latest_by
 from tidemark.operators.scd2 import scd2_versions
-from tidemark.operators.sequence import previous_values, running_max_with_carry, running_sum_with_carry
+from tidemark.operators.sequence import (last_non_null, next_values, previous_values, running_max_with_carry,
+                                         running_sum_with_carry)
 
 T0 = dt.datetime(2024, 12, 1, 0, 0, 0)
 
@@ -67,6 +68,24 @@ def test_running_aggregates_with_carry_match_plain_windows(spark):
     assert {k: (got_m[k], got_s[k]) for k in want} == want
 
 
+def test_next_values_and_forward_fill_match_plain_windows(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice("ab"), i, rnd.choice([None, rnd.randint(0, 9)]), rnd.choice([None, "x", "y"]))
+            for i in range(350)]
+    rows += [("a", None, 5, "z")]  # a row whose order value is null sorts first
+    df = spark.createDataFrame(rows, "k string, o int, v int, t string")
+    chunk = F.floor(F.col("o") / 13)
+    w = Window.partitionBy("k").orderBy("o")
+    wf = w.rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.k, r.o): tuple(r[1:]) for r in df.select(
+        "k", F.lead("o").over(w).alias("n"), F.last("v", ignorenulls=True).over(wf).alias("fv"),
+        F.last("t", ignorenulls=True).over(wf).alias("ft"), "o").collect()}
+    want = {k: v[:3] for k, v in want.items()}
+    n = {(r.k, r.o): r.next_o for r in next_values(df, ["k"], ["o"], ["o"], chunk).collect()}
+    f = {(r.k, r.o): (r.v, r.t) for r in last_non_null(df, ["k"], ["o"], ["v", "t"], chunk).collect()}
+    assert {k: (n[k], *f[k]) for k in want} == want
+
+
 def test_resampling_is_associative(spark):
     rnd = random.Random(11)
     rows = []

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import OPEN_END
-
+from ..session import materialize
+from .sequence import hour_chunk, next_values, previous_values
 
 
 def open_end_ts():
@@ -33,19 +34,25 @@ def scd2_versions(changes: DataFrame, key: str, instant: str, state: Sequence[st
 
     ``instant`` must be a TIMESTAMP column unique per key. ``extra`` columns
     are carried from the opening change of each version.
+
+    The previous and next change of a key are found per hour chunk with a
+    carry across chunks, so an entity with a very long change history is not
+    ordered inside one task. The input is materialized first because those
+    passes read it more than once.
     """
-    w = Window.partitionBy(key).orderBy(instant)
     deleted = F.col(is_delete) if is_delete else F.lit(False)
-    base = changes.select(key, instant, *state, *extra, deleted.alias("__del"))
-    cur = F.struct(*[F.col(c) for c in state])
-    prev = F.lag(cur).over(w)
-    prev_deleted = F.coalesce(F.lag("__del").over(w), F.lit(False))
-    opens = (~F.col("__del")) & (prev.isNull() | prev_deleted | ~cur.eqNullSafe(prev))
-    marked = base.withColumn("__open", opens)
+    base = materialize(changes.select(key, instant, *state, *extra, deleted.alias("__del"),
+                                      F.struct(*[F.col(c) for c in state]).alias("__state")))
+    chunk = hour_chunk(instant)
+    p = previous_values(base, [key], [instant], ["__state", "__del"], chunk)
+    prev_deleted = F.coalesce(F.col("prev___del"), F.lit(False))
+    opens = (~F.col("__del")) & (~F.col("has_prev") | prev_deleted
+                                 | ~F.col("__state").eqNullSafe(F.col("prev___state")))
     # keep openings and deletes; the next kept row closes the version
-    kept = marked.filter(F.col("__open") | F.col("__del"))
-    valid_to = F.coalesce(F.lead(instant).over(w), open_end_ts())
-    out = (kept.withColumn("valid_to", valid_to)
+    kept = (p.withColumn("__open", opens).filter(F.col("__open") | F.col("__del"))
+            .drop("prev___state", "prev___del", "has_prev"))
+    n = next_values(kept, [key], [instant], [instant], chunk)
+    out = (n.withColumn("valid_to", F.coalesce(F.col(f"next_{instant}"), open_end_ts()))
            .filter(F.col("__open"))
            .withColumnRenamed(instant, "valid_from"))
     return out.select(key, *state, *extra, "valid_from", "valid_to",

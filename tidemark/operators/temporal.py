@@ -20,8 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .sequence import hour_chunk, running_max_with_carry
 
+# Number of chunks the fact rows without a key or time are spread over.
+LOOSE_SPREAD = 4096
+
 
 def version_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    ts: str, take: Sequence[tuple[str, str]]) -> DataFrame:
@@ -34,22 +38,21 @@ def version_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     ver_type = dim.select(ver.alias("v")).schema["v"].dataType
     row_type = fact.select(F.struct(*[F.col(f"`{c}`") for c in fact_cols]).alias("r")).schema["r"].dataType
 
-    keyed = fact.filter(F.col(fact_key).isNotNull() & F.col(ts).isNotNull())
-    facts = keyed.select(F.col(fact_key).alias("__k"), F.col(ts).alias("__t"), F.lit(1).alias("__kind"),
-                         F.lit(None).cast(ver_type).alias("__ver"),
-                         F.struct(*[F.col(f"`{c}`") for c in fact_cols]).alias("__row"))
+    facts = fact.select(F.col(fact_key).alias("__k"), F.col(ts).alias("__t"), F.lit(1).alias("__kind"),
+                        F.lit(None).cast(ver_type).alias("__ver"),
+                        F.struct(*[F.col(f"`{c}`") for c in fact_cols]).alias("__row"))
     versions = (dim.filter(F.col(dim_key).isNotNull() & F.col("valid_from").isNotNull())
                 .select(F.col(dim_key).cast(key_type).alias("__k"), F.col("valid_from").alias("__t"),
                         F.lit(0).alias("__kind"), ver.alias("__ver"),
                         F.lit(None).cast(row_type).alias("__row")))
-    seq = running_max_with_carry(facts.unionByName(versions), ["__k"], ["__t", "__kind"], "__ver",
-                                 hour_chunk("__t"), "__cur")
+    # facts without a key or time can match no version; they are spread over
+    # many chunks by a hash of the row so they never pile up in one task
+    loose = F.col("__k").isNull() | F.col("__t").isNull()
+    chunk = F.when(loose, F.lit(-(2 ** 61)) - F.pmod(F.xxhash64("__row"), F.lit(LOOSE_SPREAD))
+                   ).otherwise(hour_chunk("__t"))
+    seq = running_max_with_carry(materialize(facts.unionByName(versions)), ["__k"], ["__t", "__kind"], "__ver",
+                                 chunk, "__cur")
     valid = F.col("__t") < F.col("__cur.vt")
-    matched = seq.filter(F.col("__kind") == 1).select(
+    return seq.filter(F.col("__kind") == 1).select(
         *[F.col(f"__row.`{c}`").alias(c) for c in fact_cols],
         *[F.when(valid, F.col(f"__cur.{dst}")).alias(dst) for _, dst in take])
-
-    loose = fact.filter(F.col(fact_key).isNull() | F.col(ts).isNull()).select(
-        *[F.col(f"`{c}`") for c in fact_cols],
-        *[F.lit(None).cast(ver_type[dst].dataType).alias(dst) for _, dst in take])
-    return matched.unionByName(loose)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "tidemark", master: str | None = None,
@@ -70,3 +70,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return a frame that reads the stored rows.
+
+    Used before an operator that reads its input in two branches (rows and a
+    per-chunk summary joined back): without it every branch recomputes the
+    whole upstream lineage, and chained operators multiply that work. The rows
+    go to a reliable checkpoint under the shared checkpoint folder, so a lost
+    executor does not lose them.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
