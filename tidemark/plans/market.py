@@ -21,6 +21,7 @@ from ..operators import book
 from ..operators.candles import TIMEFRAMES, resample, resample_all, trades_to_candles
 from ..operators.latest import earliest_by, latest_by
 from ..operators.sequence import hour_chunk, previous_values
+from ..session import materialize
 from ..sources.tables import Catalog
 
 PRIMARY_FEED = "feed_a"
@@ -588,6 +589,12 @@ def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold_daily_summary(c.bars, c.securities)
 
 
+def _served_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold table as serving queries read it: computed once and stored, because
+    each serving query reads it in more than one branch (latest date, gainers and losers)."""
+    return materialize(_gold(spark, base_dir))
+
+
 def gold_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _gold(spark, base_dir)
 
@@ -597,27 +604,27 @@ def gold_incremental_refresh_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def daily_summary_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_summary_lookup(_gold(spark, base_dir))
+    return daily_summary_lookup(_served_gold(spark, base_dir))
 
 
 def top_movers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_movers(_gold(spark, base_dir))
+    return top_movers(_served_gold(spark, base_dir))
 
 
 def sector_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sector_summary(_gold(spark, base_dir))
+    return sector_summary(_served_gold(spark, base_dir))
 
 
 def market_breadth_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_breadth(_gold(spark, base_dir))
+    return market_breadth(_served_gold(spark, base_dir))
 
 
 def market_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_summary(_gold(spark, base_dir))
+    return market_summary(_served_gold(spark, base_dir))
 
 
 def losers_by_abs_move_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losers_by_abs_move(_gold(spark, base_dir))
+    return losers_by_abs_move(_served_gold(spark, base_dir))
 
 
 def candle_history_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
