@@ -119,6 +119,20 @@ def compact_bars(bars: DataFrame, key=("symbol", "resolution", "source", "time")
                       "source", "ingest_ts")
 
 
+def compaction_reconcile(bars: DataFrame, key=("symbol", "resolution", "source", "time")) -> DataFrame:
+    """Audit of the bar compaction per stored table (resolution and feed): rows read,
+    rows kept (one per compaction key) and rows removed as copies.
+
+    Counted in two aggregation steps, both combined map-side: rows per key, then
+    keys and rows per table, so no key's rows are ever gathered in one place.
+    """
+    per_key = bars.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+    out = per_key.groupBy("resolution", "source").agg(
+        F.sum("__n").cast("bigint").alias("rows_in"), F.count(F.lit(1)).alias("rows_kept"))
+    return out.select("resolution", "source", "rows_in", "rows_kept",
+                      (F.col("rows_in") - F.col("rows_kept")).alias("rows_removed"))
+
+
 # --------------------------------------------------------------------------- trades
 
 def clean_trades(trades: DataFrame) -> DataFrame:
@@ -580,6 +594,10 @@ def bar_table_compaction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return compact_bars(Catalog(spark, base_dir).bars)
 
 
+def compaction_reconcile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return compaction_reconcile(Catalog(spark, base_dir).bars)
+
+
 def trades_to_minute_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return minute_candles_from_trades(Catalog(spark, base_dir).trades)
 
