@@ -36,6 +36,7 @@ JOBS = {
     "minute_bar_dedup_rebuild": market.minute_bar_dedup_rebuild_job,
     "bar_table_compaction": market.bar_table_compaction_job,
     "compaction_reconcile": market.compaction_reconcile_job,
+    "stale_trade_report": market.stale_trade_report_job,
     "trades_to_minute_candles": market.trades_to_minute_candles_job,
     "gold_daily_summary": market.gold_daily_summary_job,
     "gold_incremental_refresh": market.gold_incremental_refresh_job,

@@ -147,6 +147,18 @@ def clean_trades(trades: DataFrame) -> DataFrame:
             .filter(F.col("price").isNotNull() & (F.col("price") > 0)))
 
 
+def stale_trade_report(trades: DataFrame, stale_seconds: int = 300) -> DataFrame:
+    """Per symbol and hour of trade time: cleaned trades, how many first arrived more than
+    ``stale_seconds`` away from their trade time (what the live stream's replay guard
+    drops), and the largest gap in ms. A grouped aggregate, combined map-side."""
+    t = clean_trades(trades)
+    age = F.abs(F.unix_millis("ingest_ts") - F.col("trade_time"))
+    return (t.groupBy("symbol", (F.col("trade_time") - F.pmod("trade_time", F.lit(3_600_000))).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.count_if(age > F.lit(stale_seconds * 1000)).alias("stale_trades"),
+                 F.max(age).alias("max_gap_ms")))
+
+
 def minute_candles_from_trades(trades: DataFrame) -> DataFrame:
     return trades_to_candles(clean_trades(trades), 1).select(
         "symbol", "time", "open", "high", "low", "close", "volume", "trades")
@@ -598,6 +610,10 @@ def compaction_reconcile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return compaction_reconcile(Catalog(spark, base_dir).bars)
 
 
+def stale_trade_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stale_trade_report(Catalog(spark, base_dir).trades)
+
+
 def trades_to_minute_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return minute_candles_from_trades(Catalog(spark, base_dir).trades)
 
