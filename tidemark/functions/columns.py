@@ -223,3 +223,9 @@ def to_payload(df, cols=None) -> Column:
             c = F.hex(c)
         parts.append(c.alias(f.name))
     return F.to_json(F.struct(*parts))
+
+
+def source_list(c) -> Column:
+    """Aggregate: the distinct non-null values of ``c`` in a group, sorted and comma-joined
+    (which feeds contributed to a row). Bounded by the number of distinct values."""
+    return F.concat_ws(",", F.sort_array(F.collect_set(col(c))))

@@ -37,6 +37,7 @@ JOBS = {
     "bar_table_compaction": market.bar_table_compaction_job,
     "compaction_reconcile": market.compaction_reconcile_job,
     "stale_trade_report": market.stale_trade_report_job,
+    "table_file_stats": market.table_file_stats_job,
     "trades_to_minute_candles": market.trades_to_minute_candles_job,
     "gold_daily_summary": market.gold_daily_summary_job,
     "gold_incremental_refresh": market.gold_incremental_refresh_job,

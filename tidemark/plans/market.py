@@ -22,7 +22,7 @@ from ..operators.candles import TIMEFRAMES, resample, resample_all, trades_to_ca
 from ..operators.latest import earliest_by, latest_by
 from ..operators.sequence import hour_chunk, previous_values
 from ..session import materialize
-from ..sources.tables import Catalog
+from ..sources.tables import Catalog, table_file_stats
 
 PRIMARY_FEED = "feed_a"
 SECONDARY_FEED = "feed_b"
@@ -584,6 +584,12 @@ def intraday_sparkline(bars: DataFrame, date: str = "2024-12-31") -> DataFrame:
                     (F.coalesce("volume", F.lit(0)) / vr).alias("vol_share"))
 
 
+def sort_board(board: DataFrame, column: str, ascending: bool = True) -> DataFrame:
+    """A board ordered by any column with missing values counted as 0; ties by symbol."""
+    key = F.coalesce(F.col(column), F.lit(0))
+    return board.orderBy(key.asc() if ascending else key.desc(), "symbol")
+
+
 # --------------------------------------------------------------------------- job entry points
 
 def bars_clean_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -614,6 +620,10 @@ def stale_trade_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stale_trade_report(Catalog(spark, base_dir).trades)
 
 
+def table_file_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_file_stats(spark, base_dir)
+
+
 def trades_to_minute_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return minute_candles_from_trades(Catalog(spark, base_dir).trades)
 

@@ -8,6 +8,7 @@ into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import use_utc
@@ -134,3 +135,29 @@ class Catalog:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def file_stats(df: DataFrame, name: str) -> DataFrame:
+    """One row describing the files behind a file-based scan ``df``: file count, rows,
+    total bytes and the smallest, average, median and largest file size.
+
+    Reads only the hidden per-file metadata column, so no data column is decoded;
+    rows are counted per file map-side before the single small shuffle.
+    """
+    per_file = df.select(F.col("_metadata.file_path").alias("path"),
+                         F.col("_metadata.file_size").alias("size")).groupBy("path", "size").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return per_file.agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("size").alias("total_bytes"),
+        F.min("size").alias("min_file_bytes"), F.avg("size").alias("avg_file_bytes"),
+        F.percentile_approx("size", 0.5).alias("median_file_bytes"), F.max("size").alias("max_file_bytes"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def table_file_stats(spark: SparkSession, base_dir: str, names=None) -> DataFrame:
+    """File statistics of each raw table (all by default): the input to compaction decisions."""
+    out = None
+    for n in (names or sorted(SCHEMAS)):
+        r = file_stats(read_table(spark, base_dir, n), n)
+        out = r if out is None else out.unionByName(r)
+    return out
