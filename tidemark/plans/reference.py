@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file in this folder states, in plain SQL over the raw
 tables (one view per table name), what the job of the same name returns. The
-test suite runs them in DuckDB and compares with the Spark job.
+test suite runs them in DuckDB and compares with the Spark job. Indicator
+files build on the gold summary's SQL (see ``OVER``).
 """
 
 from __future__ import annotations
@@ -12,8 +13,22 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
+# A file whose first line is this marker followed by a job name reads that job's
+# result as a view of the same name; its own SQL text is included as a CTE.
+OVER = "-- over: "
+
+
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    first, _, body = text.partition("\n")
+    if not first.startswith(OVER):
+        return text
+    base = first[len(OVER):].strip()
+    body = body.lstrip()
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    body = "\n".join(lines).lstrip()
+    tail = ", " + body[len("WITH "):] if body.upper().startswith("WITH ") else body
+    return f"WITH {base} AS (\n{reference_sql(base)}\n)\n{tail}"
 
 
 def reference_names() -> list[str]:
