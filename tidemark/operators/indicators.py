@@ -73,10 +73,13 @@ def bollinger(s: DataFrame, p: int = 20, mult: float = 2.0) -> DataFrame:
 
 def envelope(s: DataFrame, p: int = 20, pct: float = 2.5) -> DataFrame:
     m = sma(s, p)
-    up = float(Decimal(1) + Decimal(str(pct)) / 100)
-    dn = float(Decimal(1) - Decimal(str(pct)) / 100)
-    return m.select("symbol", "trade_date", _r(F.col("value") * F.lit(up), 4).alias("upper"),
-                    F.col("value").alias("middle"), _r(F.col("value") * F.lit(dn), 4).alias("lower"))
+    # the middle has 4 decimals and the factors are exact decimals, so the bands are
+    # rounded from the exact product (a double product can land either side of a half)
+    up = F.lit(Decimal(1) + Decimal(str(pct)) / 100)
+    dn = F.lit(Decimal(1) - Decimal(str(pct)) / 100)
+    mid = F.col("value").cast("decimal(20,4)")
+    return m.select("symbol", "trade_date", F.round(mid * up, 4).cast("double").alias("upper"),
+                    F.col("value").alias("middle"), F.round(mid * dn, 4).cast("double").alias("lower"))
 
 
 def _mid(n: int) -> Column:
