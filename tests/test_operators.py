@@ -97,7 +97,10 @@ def test_resampling_is_associative(spark):
                                     "close double, volume long")
     direct = resample(m, 15).collect()
     via5 = resample(resample(m, 5), 15).collect()
-    key = lambda r: (r.symbol, r.time)
+
+    def key(r):
+        return (r.symbol, r.time)
+
     assert sorted(direct, key=key) == sorted(via5, key=key)
     allf = resample_all(m).filter(F.col("timeframe") == "15m").drop("timeframe").collect()
     assert sorted(allf, key=key) == sorted(direct, key=key)
