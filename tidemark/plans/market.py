@@ -409,10 +409,11 @@ def daily_board(securities: DataFrame, bars: DataFrame, now: str = "2024-12-31 0
     snap = daily_snapshot(bars, now)
     sec = latest_security(securities, before=now).select(
         "symbol", F.col("basic_price").alias("__b"), F.col("ceiling_price").alias("__c"),
-        F.col("floor_price").alias("__f"))
+        F.col("floor_price").alias("__f"), F.lit(True).alias("__row"))
     j = snap.join(sec, "symbol", "left")
     basic = F.coalesce(F.col("__b"), F.col("prev_close"))
-    has_row = F.col("__c").isNotNull() | F.col("__f").isNotNull() | F.col("__b").isNotNull()
+    # limits come from the security row whenever there is one, even when a value is missing
+    has_row = F.col("__row").isNotNull()
     j = j.select("*", basic.alias("basic_price"),
                  F.when(has_row, F.col("__c")).otherwise(F.col("ceiling_price")).alias("__ceil"),
                  F.when(has_row, F.col("__f")).otherwise(F.col("floor_price")).alias("__floor"))
