@@ -13,8 +13,9 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-# A file whose first line is this marker followed by a job name reads that job's
-# result as a view of the same name; its own SQL text is included as a CTE.
+# A file whose first line is this marker followed by job names (comma-separated)
+# reads those jobs' results as views of the same names; their SQL texts are
+# included as CTEs.
 OVER = "-- over: "
 
 
@@ -23,12 +24,12 @@ def reference_sql(name: str) -> str:
     first, _, body = text.partition("\n")
     if not first.startswith(OVER):
         return text
-    base = first[len(OVER):].strip()
-    body = body.lstrip()
+    bases = [b.strip() for b in first[len(OVER):].split(",") if b.strip()]
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     body = "\n".join(lines).lstrip()
     tail = ", " + body[len("WITH "):] if body.upper().startswith("WITH ") else body
-    return f"WITH {base} AS (\n{reference_sql(base)}\n)\n{tail}"
+    ctes = ",\n".join(f"{b} AS (\n{reference_sql(b)}\n)" for b in bases)
+    return f"WITH {ctes}\n{tail}"
 
 
 def reference_names() -> list[str]:
