@@ -15,6 +15,7 @@ import json
 import re
 import sys
 import unicodedata
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -204,11 +205,26 @@ class BpeCodec(dict):
         return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])], pa.string())
 
 
-def codec(vocabulary: bytes) -> BpeCodec:
-    """The worker's codec for a vocabulary, built once per process."""
-    import zlib
+class LibraryCodec(BpeCodec):
+    """The same ids and caches, with pieces not met before encoded by the ``tiktoken`` library, which is faster."""
+
+    def __init__(self, vocabulary: bytes):
+        import tiktoken
 
-    return per_worker(f"bpe_{zlib.crc32(vocabulary)}_{len(vocabulary)}", lambda: BpeCodec(vocabulary))
+        super().__init__(vocabulary)
+        ranks = {word.encode("latin-1"): i for word, i in self.tokens.items()}
+        self._library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > _CACHED_PIECES:
+            self.clear()
+        found = self[piece] = self._library.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
+        return found
+
+
+def codec(vocabulary: bytes, kind: type[BpeCodec] = BpeCodec) -> BpeCodec:
+    """The worker's codec for a vocabulary, built once per process."""
+    return per_worker(f"{kind.__name__}_{zlib.crc32(vocabulary)}_{len(vocabulary)}", lambda: kind(vocabulary))
 
 
 def read_vocabulary(path: str) -> bytes:

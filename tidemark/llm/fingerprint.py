@@ -100,65 +100,26 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return narrow.mapInArrow(run, f"id {kind}, fingerprint binary").withColumnRenamed("id", id_col)
 
 
-def next_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows dealt so that each document stands before the next one by ascending id.
-
-    Ids are cut into ranges; every range also gets a copy of the first document
-    of the range after it, marked ``after`` (the last range gets the very first
-    document), and is sorted inside its partition. Only one number per range
-    reaches the driver. Columns: ``place`` (range), ``after``, ``id``, ``text``.
-    A null id sorts first; rows with equal ids are ordered by text.
-    """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), key.alias("key"))
-    shares = [i / (4 * parts) for i in range(1, 4 * parts)]
-    cuts = rows.agg(F.percentile_approx("key", shares, 20 * parts)).first()[0] or []
-    limits = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>")
-    rows = rows.withColumn("place", F.size(F.filter(limits, lambda c: c <= F.col("key"))))
-    firsts = [tuple(r) for r in rows.groupBy("place").agg(F.min("key")).orderBy("place").collect()]
-    before = [(place, first, firsts[i - 1][0]) for i, (place, first) in enumerate(firsts)]
-    edges = spark.createDataFrame(before, "place int, first long, before int")
-    here = F.struct("place", F.lit(False).alias("after"))
-    there = F.struct(F.col("before").alias("place"), F.lit(True).alias("after"))
-    dealt = rows.join(F.broadcast(edges), "place").withColumn(
-        "to", F.explode(F.when(F.col("key") == F.col("first"), F.array(here, there)).otherwise(F.array(here))))
-    return (dealt.select("to.place", "to.after", "id", "text").repartition(parts, "place")
-            .sortWithinPartitions("place", "after", "id", "text"))
-
-
-def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint each document, an edited text and the next document, and compare them.
-
-    The edited text has the second half (rounded down) of the document's code
-    points replaced by the first as many of the next document's text, or all of
-    it if that is shorter; the last document is followed by the first. Returns per
-    input row: the id column, ``n_chars``, ``edited`` (the text),
-    ``fingerprint``, ``edited_fingerprint`` (binary), ``near_edited`` and
-    ``near_next``. A null text counts as empty.
+def compare_texts(docs: DataFrame, others: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprint each text and the texts beside it, and compare them.
+
+    ``others`` names further text columns. Returns per input row: the id column,
+    ``fingerprint`` and, for each other column, ``<name>_fingerprint`` (binary)
+    and ``near_<name>``, the likeness of the two from 0 to 1. Null texts count as
+    empty; equal texts, empty ones too, have equal fingerprints and likeness 1.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in slices(batches, "text"):
-            after, ids = batch.column("after").to_pylist(), batch.column("id").to_pylist()
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            if held:
-                after, ids, texts = [held[0], *after], [held[1], *ids], [held[2], *texts]
-            held = (after[-1], ids[-1], texts[-1])
-            own = [i for i in range(len(ids) - 1) if not after[i]]
-            if not own:
-                continue
-            halves = [len(texts[i]) // 2 for i in own]
-            edited = [texts[i][:len(texts[i]) - h] + texts[i + 1][:h] for i, h in zip(own, halves)]
-            prints, other = fingerprints(texts), fingerprints(edited)
-            mine, following = ((p[0][at], p[1][at]) for p, at in ((prints, own), (prints, [i + 1 for i in own])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i in own], pa.int64()), pa.array([len(texts[i]) for i in own], pa.int64()),
-                 pa.array(edited, pa.string()), pack(mine), pack(other),
-                 pa.array(likeness(mine, other)), pa.array(likeness(mine, following))],
-                ["id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    return next_documents(docs, id_col, text_col).mapInArrow(
-        run, "id long, n_chars long, edited string, fingerprint binary, edited_fingerprint binary, "
-             "near_edited double, near_next double").withColumnRenamed("id", id_col)
+        for batch in slices(batches, "text", max_bytes=4 << 20):
+            own = fingerprints(batch.column("text").to_pylist())
+            out = [batch.column("id"), pack(own)]
+            for i in range(len(others)):
+                other = fingerprints(batch.column(f"other{i}").to_pylist())
+                out += [pack(other), pa.array(likeness(own, other))]
+            yield pa.RecordBatch.from_arrays(out, names)
+
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                         *[F.col(c).alias(f"other{i}") for i, c in enumerate(others)])
+    names = ["id", "fingerprint", *[n for c in others for n in (f"{c}_fingerprint", f"near_{c}")]]
+    kinds = [narrow.schema["id"].dataType.simpleString(), "binary", *["binary", "double"] * len(others)]
+    out = narrow.mapInArrow(run, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds)))
+    return out.withColumnRenamed("id", id_col)

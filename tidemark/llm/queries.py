@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, fingerprint, packing
+from . import bpe, chat, fingerprint, packing, secrets
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,9 +39,37 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
-def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Multiset fingerprints of all documents, next to those of a half-replaced text and of the next document."""
-    compared = fingerprint.compare_edits(_table(spark, base_dir, "documents"))
-    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                           F.sha2("fingerprint", 256).alias("fingerprint"),
-                           F.sha2("edited_fingerprint", 256).alias("edited_fingerprint"), "near_edited", "near_next")
+def text_comparisons(texts: DataFrame) -> DataFrame:
+    """Multiset fingerprints of ``text`` and ``edited``, and how near ``text`` is to ``edited`` and ``next``.
+
+    ``texts`` has the columns doc_id, text, edited and next.
+    """
+    near = fingerprint.compare_texts(texts.withColumn("sizes", F.struct("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))),
+                                     ["edited", "next"], id_col="sizes")
+    return near.select("sizes.*", F.sha2("fingerprint", 256).alias("fingerprint"),
+                       F.sha2("edited_fingerprint", 256).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation and report what is read back from the formatted text and its loss mask."""
+    return chat.read_back(chat.format_conversations(turns)).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""),
+               256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind and the spans as text."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
