@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, fingerprint, packing, secrets
+from . import bpe, chat, fingerprint, ngram_join, packing, secrets
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near copies among all documents: five-word shingles, 75 percent alike."""
+    return ngram_join.near_duplicates(_table(spark, base_dir, "documents"))
