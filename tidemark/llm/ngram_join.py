@@ -24,40 +24,53 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrow import slices
 from .components import components
 from .shingles import CountSketch, rare_first, rarity, set_key, shingle_sets
-from .stored import Scratch
+from .stored import Scratch, sized
 
 _WORDS = 8  # 64-bit words of a signature
+_SIGNATURE = [f"w{i}" for i in range(_WORDS)]
+
+
+def _signatures(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Columns of signature words: bit i says whether an odd number of shingles falls on i."""
+    bits = np.array([np.bincount((s % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1 for s in sets], np.uint8)
+    return [pa.array(w) for w in np.packbits(bits, axis=1).view(np.int64).T]
 
 
 def _survey(docs: DataFrame, n: int) -> DataFrame:
-    """Size and key of every set, and, in rows with a ``part``, each task's counts of shingles."""
-    kind = docs.schema["id"].dataType
+    """Size, key and signature of every set, and, in rows with a ``part``, each task's counts of shingles."""
+    names = ["id", "size", "node", *_SIGNATURE, "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = CountSketch()
-        names = ["id", "size", "node", "part", "counts"]
-        types = [None, pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+        id_type = None
         for batch in slices(batches, "text"):
-            id_type = types[0] = batch.column("id").type
+            id_type = batch.column("id").type
             sets = list(shingle_sets(batch.column("text"), n))
             sketch.add(np.concatenate(sets))
-            blank = [None] * len(sets)
-            columns = [batch.column("id"), [len(s) for s in sets], [set_key(s) if len(s) else None for s in sets], blank, blank]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) if isinstance(c, list) else c for c, t in zip(columns, types)], names)
-        if types[0] is not None:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int32()),
+                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()), *_signatures(sets),
+                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
+        if id_type is not None:
             for part, counts in sketch.parts():
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip([None, None, None, part, counts], [id_type, *types[1:]])], names)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(1, id_type), pa.nulls(1, pa.int32()), *[pa.nulls(1, pa.int64())] * (1 + _WORDS),
+                     pa.array([part], pa.int32()), pa.array([counts], pa.binary())], names)
 
-    return docs.mapInArrow(run, f"id {kind.simpleString()}, size int, node long, part int, counts binary")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, size int, node long, {', '.join(f'{w} long' for w in _SIGNATURE)}, "
+                                "part int, counts binary")
 
 
 def _total_counts(parts: DataFrame) -> np.ndarray:
@@ -97,41 +110,51 @@ def _prefixes(docs: DataFrame, n: int, threshold: float, ranks) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Shingles of each set and their signature: bit i says whether an odd number of shingles falls on i."""
+    """The shingles of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = list(shingle_sets(batch.column("text"), n))
-            keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
-            bits = np.array([np.bincount((s % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1
-                             for s in sets], np.uint8)
-            words = np.packbits(bits, axis=1).view(np.int64)
-            at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([keys, lists, *(pa.array(words[:, i]) for i in range(_WORDS))], names)
-
-    names = ["node", "shingles", *(f"w{i}" for i in range(_WORDS))]
-    return docs.mapInArrow(run, "node long, shingles array<long>, " + ", ".join(f"w{i} long" for i in range(_WORDS)))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+            sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()),
+                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                             ["node", "shingles"])
+
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+
+
+def _may_reach(a: str, b: str, percent: int) -> Column:
+    """Length and suffix filter for two rows with ``size`` and signature, under the given aliases."""
+    x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _SIGNATURE))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * (x + y - apart) >= 2 * percent * (x + y))
+
+
+def _verified(pairs: DataFrame, owners: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough; sets are made only for documents in a pair."""
+    pairs = scratch.put(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = scratch.put(owners.join(nodes, "node").select("id").distinct())
+    sets = scratch.put(_full_sets(docs.join(sized(wanted), "id", "left_semi"), n))
+    pairs = sized(pairs)
+    left = sets.withColumnsRenamed({"node": "a", "shingles": "x"}).join(pairs, "a")
+    right = sets.withColumnsRenamed({"node": "b", "shingles": "y"}).join(pairs, "b")
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    return scratch.put(left.join(right, ["a", "b"]).where(100 * both >= percent * (F.size("x") + F.size("y") - both))
+                       .select("a", "b").distinct())
 
 
-def _first_partners(shared: DataFrame, percent: int) -> DataFrame:
+def _first_partners(shared: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
     """For each node the head of prefix shingles that it shares most of: pairs ``a``, ``b``."""
     heads = shared.groupBy("token").agg(F.min(F.struct("place", "size", "node")).alias("head"))
     near = shared.join(heads, "token").where(
         (F.col("node") != F.col("head.node"))
         & (100 * F.least("size", "head.size") >= percent * F.greatest("size", "head.size")))
     counted = near.groupBy("node", F.col("head.node").alias("partner")).count()
-    return counted.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "partner"))["partner"].alias("b"))
+    best = counted.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "partner"))["partner"].alias("b"))
+    return (best.join(owners.alias("x"), F.col("a") == F.col("x.node")).join(owners.alias("y"), F.col("b") == F.col("y.node"))
+            .where(_may_reach("x", "y", percent)).select("a", "b"))
 
 
-def _open_pairs(shared: DataFrame, roots: DataFrame, signatures: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _open_pairs(shared: DataFrame, roots: DataFrame, owners: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs from different components that pass all filters.
 
     A shingle's main component is that of its head. One side of the join takes
@@ -140,17 +163,13 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, signatures: DataFrame, perc
     rows = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("token").agg(F.min(F.struct("place", "size", "node", "root"))["root"].alias("main"),
                                       F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rows = scratch.put(rows.join(mixed.select("token", "main"), "token").join(signatures, "node"))
+    rows = scratch.put(rows.join(mixed.select("token", "main"), "token").join(owners.select("node", *_SIGNATURE), "node"))
     a, b = rows.where("root <> main").alias("a"), rows.alias("b")
     both = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    apart = sum((F.bit_count(F.col(f"a.w{i}").bitwiseXOR(F.col(f"b.w{i}"))) for i in range(1, _WORDS)),
-                F.bit_count(F.col("a.w0").bitwiseXOR(F.col("b.w0"))))
     return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
                   & ((F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
-                  & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-                  & ((100 + percent) * left >= percent * both)
-                  & ((100 + percent) * (both - apart) >= 2 * percent * both)
+                  & ((100 + percent) * left >= percent * both) & _may_reach("a", "b", percent)
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
@@ -169,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     scratch = Scratch(spark, "ngram-join")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     survey = scratch.put(_survey(texts, n))
-    known = survey.where("part is null").select("id", "size", "node")
+    known = survey.where("part is null").drop("part", "counts")
     ranks = spark.sparkContext.broadcast(_total_counts(survey.where("part is not null").select("part", "counts")))
 
     named = texts.where("id is not null")
@@ -177,15 +196,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = scratch.put(_prefixes(named, n, percent / 100, ranks)
                          .withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
                          .where("low < high").drop("low", "high").distinct())
-    owners = known.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    sets = scratch.put(_full_sets(named.join(owners.select("id"), "id", "left_semi"), n))
+    nodes = shared.select("node").distinct()
+    owners = scratch.put(known.where("id is not null").join(nodes, "node").groupBy("node", "size", *_SIGNATURE)
+                         .agg(F.min("id").alias("id")))
 
-    links = scratch.put(_verified(_first_partners(shared, percent), sets, percent))
-    pairs = _open_pairs(shared, components(links, scratch), sets.drop("shingles"), percent, scratch)
-    links = links.unionByName(_verified(pairs, sets, percent))
+    links = _verified(_first_partners(shared, owners, percent), owners, named, n, percent, scratch)
+    pairs = _open_pairs(shared, components(links, scratch), owners, percent, scratch)
+    links = links.unionByName(_verified(pairs, owners, named, n, percent, scratch))
     roots = scratch.put(components(links, scratch))
 
-    rows = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = known.select("id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rows.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return rows.join(groups, "root", "left").select(
         F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),

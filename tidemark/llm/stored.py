@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
 from ..session import run_folder
 
+#: A table of a few numbers per row is sent to every task only up to this many rows.
+BROADCAST_ROWS = 500_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if a count shows that it is small; otherwise as it is, to be shuffled."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
 
 class Scratch:
     """A new folder for one run; ``put`` writes a table there and returns a frame that reads it."""
