@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, fingerprint, ngram_join, packing, secrets
+from . import bpe, chat, fingerprint, ngram_join, packing, recompression, secrets
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near copies among all documents: five-word shingles, 75 percent alike."""
     return ngram_join.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 13 and more words that an earlier document has."""
+    cut = recompression.remove_repeats(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,6 +10,7 @@ from ..session import run_folder
 
 #: A table of a few numbers per row is sent to every task only up to this many rows.
 BROADCAST_ROWS = 500_000
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def sized(df: DataFrame) -> DataFrame:
@@ -18,7 +19,11 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A new folder for one run; ``put`` writes a table there and returns a frame that reads it."""
+    """A new folder for one run; ``put`` writes a table there and returns a frame that reads it.
+
+    The shuffle files behind a written table are removed at once, so the disk
+    holds those of one step only.
+    """
 
     def __init__(self, spark, name: str):
         self._spark, self._folder, self._count = spark, run_folder(spark, name), 0
@@ -26,5 +31,10 @@ class Scratch:
     def put(self, df: DataFrame) -> DataFrame:
         path = f"{self._folder}/{self._count}"
         self._count += 1
-        df.write.parquet(path)
+        before = self._spark.conf.get(_CLEANUP)
+        self._spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
