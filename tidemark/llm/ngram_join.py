@@ -7,8 +7,8 @@ prefixes are joined. Candidates must further pass
 
 * the length filter: the smaller set has at least threshold x the larger;
 * the positional filter: enough shingles are left after the first shared one;
-* the suffix filter: a 512-bit parity signature of each set bounds from below how
-  many shingles only one of the two has.
+* the suffix filter: parity signatures of both sets bound from below how many
+  shingles only one of the two has, first 512 bits, then two bits per shingle.
 
 Each pair that remains is verified once on the full sets.
 
@@ -42,14 +42,24 @@ _SIGNATURE = [f"w{i}" for i in range(_WORDS)]
 
 
 def _signatures(sets: list[np.ndarray]) -> list[pa.Array]:
-    """Columns of signature words: bit i says whether an odd number of shingles falls on i."""
-    bits = np.array([np.bincount((s % np.uint64(64 * _WORDS)).astype(np.int64), minlength=64 * _WORDS) & 1 for s in sets], np.uint8)
-    return [pa.array(w) for w in np.packbits(bits, axis=1).view(np.int64).T]
+    """The short signature of each set as columns, then the long one as a list.
+
+    Bit i says whether an odd number of shingles falls on i. The long signature
+    has at least two bits per shingle, in a power of two of words; folding it
+    gives the short one.
+    """
+    long = []
+    for s in sets:
+        words = max(_WORDS, 1 << max(0, len(s) // 32 - 1).bit_length())
+        bits = np.bincount((s % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+        long.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+    short = np.array([np.bitwise_xor.reduce(w.reshape(-1, _WORDS), axis=0) for w in long])
+    return [*(pa.array(w) for w in short.T), pa.array(long, pa.list_(pa.int64()))]
 
 
 def _survey(docs: DataFrame, n: int) -> DataFrame:
     """Size, key and signature of every set, and, in rows with a ``part``, each task's counts of shingles."""
-    names = ["id", "size", "node", *_SIGNATURE, "part", "counts"]
+    names = ["id", "size", "node", *_SIGNATURE, "bits", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = CountSketch()
@@ -65,12 +75,12 @@ def _survey(docs: DataFrame, n: int) -> DataFrame:
         if id_type is not None:
             for part, counts in sketch.parts():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, id_type), pa.nulls(1, pa.int32()), *[pa.nulls(1, pa.int64())] * (1 + _WORDS),
+                    [pa.nulls(1, id_type), pa.nulls(1, pa.int32()), *[pa.nulls(1, pa.int64())] * (1 + _WORDS), pa.nulls(1, pa.list_(pa.int64())),
                      pa.array([part], pa.int32()), pa.array([counts], pa.binary())], names)
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"id {kind}, size int, node long, {', '.join(f'{w} long' for w in _SIGNATURE)}, "
-                                "part int, counts binary")
+                                "bits array<long>, part int, counts binary")
 
 
 def _total_counts(parts: DataFrame) -> np.ndarray:
@@ -128,9 +138,31 @@ def _may_reach(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * (x + y - apart) >= 2 * percent * (x + y))
 
 
+def _folded(bits: Column, words: Column) -> Column:
+    """A long signature cut to half its words, if it has more than ``words``."""
+    halved = F.transform(F.slice(bits, F.lit(1), words), lambda w, i: w.bitwiseXOR(F.get(bits, i + words)))
+    return F.when(F.size(bits) > words, halved).otherwise(bits)
+
+
+def _likely(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter with long signatures, which few pairs that are not alike pass.
+
+    Sets within the length filter differ by one doubling of words at most.
+    """
+    def side(name: str, prefix: str) -> DataFrame:
+        return owners.select(F.col("node").alias(name), F.col("size").alias(f"{prefix}_size"), F.col("bits").alias(f"{prefix}_bits"))
+
+    words = F.least(F.size("x_bits"), F.size("y_bits"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("x_bits"), words), _folded(F.col("y_bits"), words),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("x_size") + F.col("y_size")
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+            .where((100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b"))
+
+
 def _verified(pairs: DataFrame, owners: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough; sets are made only for documents in a pair."""
-    pairs = scratch.put(pairs)
+    pairs = scratch.put(_likely(pairs, owners, percent))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = scratch.put(owners.join(nodes, "node").select("id").distinct())
     sets = scratch.put(_full_sets(docs.join(sized(wanted), "id", "left_semi"), n))
@@ -198,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .where("low < high").drop("low", "high").distinct())
     nodes = shared.select("node").distinct()
     owners = scratch.put(known.where("id is not null").join(nodes, "node").groupBy("node", "size", *_SIGNATURE)
-                         .agg(F.min("id").alias("id")))
+                         .agg(F.min("id").alias("id"), F.first("bits").alias("bits")))
 
     links = _verified(_first_partners(shared, owners, percent), owners, named, n, percent, scratch)
     pairs = _open_pairs(shared, components(links, scratch), owners, percent, scratch)
