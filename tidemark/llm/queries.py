@@ -13,20 +13,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, fingerprint, ngram_join, packing, recompression, secrets
+from . import bpe, chat, fingerprint, neighbours, ngram_join, packing, page_text, quality, recompression, secrets
+
+#: Documents that score less are taken for junk.
+QUALITY_LIMIT = 0.3
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary() -> str:
+def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def bpe_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    coded = bpe.round_trip(_table(spark, base_dir, "documents"), _vocabulary())
+    coded = bpe.round_trip(_table(spark, base_dir, "documents"), default_vocabulary())
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -34,7 +37,7 @@ def bpe_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Power-of-two training sequences of all documents, each document ending with token 1."""
-    pieces = packing.pack_documents(_table(spark, base_dir, "documents"), _vocabulary(), end_id=1)
+    pieces = packing.pack_documents(_table(spark, base_dir, "documents"), default_vocabulary(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -84,3 +87,24 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 13 and more words that an earlier document has."""
     cut = recompression.remove_repeats(_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out, whose labels are never used."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.fit_quality(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding among all others."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_table(spark, base_dir, "pages"), page_text.train()).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -145,17 +145,19 @@ def _cut(docs: DataFrame, span: int) -> DataFrame:
                     words = [words[i] for i in np.flatnonzero(stays)]
                 removed.append(gone)
                 kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                                              pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                                              pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    kind = docs.schema["row"].dataType.simpleString()
+    return docs.select("row", "text", "windows").mapInArrow(run, f"row {kind}, n_words long, n_removed long, kept string")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 13,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every word that lies in ``span`` consecutive words which a document with a smaller id also has.
 
     Windows are judged on the texts as given. Returns one row per input row: the
-    id column, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one
+    id column, those of ``keep``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one
     space. A text of fewer than ``span`` words loses none; a null text has
     none. An id names one text: repeated rows keep or lose the same words. A row with a null
     id is left whole and removes nothing from others.
@@ -169,4 +171,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = Window.partitionBy("one", "two")
     repeats = (_windows(texts.join(stretches, "id"), span).withColumn("low", F.min("id").over(same)).where("low < id")
                .groupBy("id").agg(F.collect_list("first").alias("windows")))
-    return _cut(texts.join(scratch.put(repeats), "id", "left"), span).withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
+    return _cut(rows.join(scratch.put(repeats), "id", "left"), span).select("row.*", "n_words", "n_removed", "kept")
