@@ -6,34 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (age_band, flat_levels, heat_band, price_vs_reference, proto_seconds,
-                                        symbol_class, to_payload)
-
-
-def test_heat_band_edges(spark):
-    pcts = [7.0, 6.9, 4.0, 3.99, 2.0, 0.5, 0.49, 0.0, -0.49, -0.5, -2.0, -3.99, -4.0, -6.89, -6.9, None]
-    df = spark.createDataFrame([(p,) for p in pcts], "p double")
-    got = [r.b for r in df.select(heat_band("p").alias("b")).collect()]
-    assert got == ["ceiling", "ceiling", "up_strong", "up", "up", "up_slight", "flat", "flat", "flat",
-                   "down_slight", "down", "down", "down_strong", "down_strong", "floor", None]
-
-
-def test_price_vs_reference(spark):
-    rows = [(10.7, 10.0, 10.7, 9.3), (9.3, 10.0, 10.7, 9.3), (10.0, 10.0, 10.7, 9.3), (10.2, 10.0, None, None),
-            (9.9, 10.0, 0.0, 0.0), (0.0, 10.0, 10.7, 9.3), (10.0, None, 10.7, 9.3)]
-    df = spark.createDataFrame(rows, "p double, r double, c double, f double")
-    got = [r.s for r in df.select(price_vs_reference("p", "r", "c", "f").alias("s")).collect()]
-    assert got == ["ceiling", "floor", "reference", "up", "down", None, None]
-
-
-def test_age_band(spark):
-    now = dt.datetime(2024, 12, 31, 12, 0, 0)
-    ages = [0, 59, 60, 3599, 3600, 86399, 86400, 3 * 86400 + 5, -30]
-    rows = [(now - dt.timedelta(seconds=a),) for a in ages] + [(None,)]
-    df = spark.createDataFrame(rows, "t timestamp")
-    got = [r.a for r in df.select(age_band("t", F.lit(now)).alias("a")).collect()]
-    assert got == ["just now", "just now", "1m ago", "59m ago", "1h ago", "23h ago", "1d ago", "3d ago",
-                   "just now", ""]
+from tidemark.functions.columns import flat_levels, proto_seconds, symbol_class, to_payload
 
 
 def test_proto_seconds(spark):

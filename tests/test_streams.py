@@ -12,6 +12,7 @@ from tidemark.plans import market, retail
 from tidemark.sources.streams import folder_stream
 from tidemark.sources.tables import RETAIL_MESSAGES, read_table
 from tidemark.streaming import bronze
+from tidemark.streaming.market import append_newer_bars
 from tidemark.streaming.runner import check_checkpoint, drain
 
 
@@ -25,8 +26,7 @@ def test_bronze_stream_resumes_after_a_stop(spark):
     table, ckpt = os.path.join(work, "bronze"), os.path.join(work, "ckpt")
 
     def run():
-        s = bronze.bronze_stream(folder_stream(spark, land, RETAIL_MESSAGES))
-        return drain(bronze.start_bronze(s, table, ckpt))
+        return drain(bronze.start_bronze(folder_stream(spark, land, RETAIL_MESSAGES), table, ckpt))
 
     first = run()
     assert sum(b["input_rows"] for b in first) == half
@@ -78,7 +78,28 @@ def test_customer_upsert_equals_batch_current_state(spark):
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
 
-def test_monotonic_bars_only_move_forward(spark):
-    got = JOBS["stream_monotonic_bars"](spark, data_dir("sf0.01")).toPandas()
-    for _, g in got.sort_values("ingest_ts", kind="mergesort").groupby("symbol"):
-        assert g.time.is_monotonic_increasing and g.time.is_unique
+def test_late_messages_are_kept_once(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    t = pq.read_table(os.path.join(data_dir("sf0.001"), "retail_messages.parquet"))
+    os.makedirs(f"{work}/landing")
+    for i in range(4):  # the newest part comes first, and its last rows come again
+        part = t.slice((3 - i) * t.num_rows // 4, t.num_rows // 4 + 20)
+        pq.write_table(part, f"{work}/landing/part-{i}.parquet")
+    drain(bronze.start_bronze(folder_stream(spark, f"{work}/landing", RETAIL_MESSAGES), f"{work}/table", f"{work}/ckpt"))
+    want = retail.bronze_rows(spark.read.schema(RETAIL_MESSAGES).parquet(f"{work}/landing"))
+    assert not diff(rows_of_spark(bronze.read_bronze(spark, f"{work}/table")), rows_of_spark(want))
+
+
+def test_all_rising_bars_pass_and_older_ones_do_not(spark, tmp_path):
+    table = str(tmp_path / "bars")
+    minute = F.col("id") * 60_000 + 1_700_000_000_000
+    bars = spark.range(25_000).select(
+        F.lit("qxv ").alias("symbol"), minute.alias("time"), *[F.lit(10_000.0).alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1).cast("long").alias("volume"), F.lit("1").alias("resolution"), F.lit("feed_b").alias("source"),
+        F.timestamp_millis(minute).alias("ingest_ts")).orderBy(F.rand(3))
+    append = append_newer_bars(table)
+    append(bars, 0)
+    assert spark.read.parquet(table).count() == 25_000
+    append(bars.withColumn("ingest_ts", F.current_timestamp()), 1)
+    got = spark.read.parquet(table)
+    assert got.count() == 25_000 and got.select("symbol", "close").distinct().collect() == [("QXV", 10.0)]

@@ -28,6 +28,8 @@ JOBS = {
     "monthly_order_trends": retail.monthly_order_trends_job,
     "top_customers": retail.top_customers_job,
     "warehouse_stock_current": retail.warehouse_stock_current_job,
+    "dim_date": retail.dim_date_job,
+    "order_payment_gap": retail.order_payment_gap_job,
     "segment_value_update": retail.segment_value_update_job,
     # market
     "bars_clean_backfill": market.bars_clean_backfill_job,
@@ -91,6 +93,7 @@ JOBS = {
     "log_events": logs.log_events_job,
     "log_parse_access": logs.log_parse_access_job,
     "log_parse_producer": logs.log_parse_producer_job,
+    "log_parse_platform": logs.log_parse_platform_job,
     "log_multiline_join": logs.log_multiline_join_job,
     "log_error_search": logs.log_error_search_job,
     "log_retention_tier": logs.log_retention_tier_job,

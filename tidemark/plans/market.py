@@ -55,11 +55,6 @@ def normalize_bars(bars: DataFrame) -> DataFrame:
                     & F.col("time").isNotNull() & (F.col("time") > 0))
 
 
-def bad_time_count(bars: DataFrame) -> DataFrame:
-    """Rows dropped for a null or non-positive time (one-row report)."""
-    return bars.agg(F.count_if(F.col("time").isNull() | (F.col("time") <= 0)).alias("bad_time_rows"))
-
-
 def prefer_primary(b: DataFrame) -> DataFrame:
     """Per (symbol, resolution): primary-feed rows if any exist, else secondary-feed rows."""
     primary = b.filter(F.col("source") == PRIMARY_FEED)

@@ -32,12 +32,23 @@ def absolute_url(href, base) -> Column:
             .otherwise(F.concat(folder, h)))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with ``.`` and ``..`` segments resolved."""
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(path, "/")
+    return F.when(path.contains("/."), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
 def canonical_url(href, base) -> Column:
     """https, lower-case host without 'www.', no query, fragment or trailing slash."""
     u = F.regexp_replace(absolute_url(href, base), r"[?#].*$", "")
     host = F.lower(F.regexp_extract(u, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/]*)", 1))
     host = F.regexp_replace(host, r"^www\.", "")
-    path = F.regexp_replace(F.regexp_extract(u, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*(/.*)?$", 1), r"/+$", "")
+    path = without_dots(F.regexp_extract(u, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*(/.*)?$", 1))
+    path = F.regexp_replace(path, r"/+$", "")
     return F.concat(F.lit("https://"), host, path)
 
 
@@ -47,15 +58,20 @@ def content_id(url) -> Column:
 
 
 def clean_title(raw) -> Column:
-    t = unescape_entities(F.col(raw) if isinstance(raw, str) else raw)
+    bare = F.regexp_replace(F.col(raw) if isinstance(raw, str) else raw, r"<[^>]*>", "")
+    t = unescape_entities(bare)
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
 def sightings(pages: DataFrame) -> DataFrame:
     """Every article link seen on a successful fetch, with its position on the page."""
     ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-    blocks = ok.select("fetch_id", "source", "list_url", "crawled_at",
-                       F.posexplode(F.regexp_extract_all("html", F.lit(ARTICLE_BLOCK), 1)).alias("pos", "block"))
+    # the articles, then what is left of the page
+    parts = F.concat(F.regexp_extract_all("html", F.lit(ARTICLE_BLOCK), 1),
+                     F.array(F.regexp_replace("html", ARTICLE_BLOCK, " ")))
+    blocks = ok.select("fetch_id", "source", "list_url", "crawled_at", (F.size(parts) - 1).alias("articles"),
+                       F.posexplode(parts).alias("pos", "block"))
+    blocks = blocks.withColumn("in_article", F.col("pos") < F.col("articles"))
     anchors = blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ANCHOR), 0)).alias("apos", "a"))
     attrs = F.regexp_extract("a", ANCHOR, 1)
     titled = anchors.filter(attrs.rlike(TITLE_CLASS))
@@ -63,7 +79,7 @@ def sightings(pages: DataFrame) -> DataFrame:
         "fetch_id", "source", "list_url", "crawled_at", "pos", "apos",
         F.regexp_extract(attrs, HREF, 1).alias("href"),
         clean_title(F.regexp_extract("a", ANCHOR, 2)).alias("title"),
-        F.regexp_extract("block", TIME_ATTR, 1).alias("__time"))
+        F.when(F.col("in_article"), F.regexp_extract("block", TIME_ATTR, 1)).otherwise("").alias("__time"))
     s = s.filter((F.col("title") != "") & (F.col("href") != ""))
     url = canonical_url("href", "list_url")
     return s.select(content_id(url).alias("id"), url.alias("url"), "title", "source",

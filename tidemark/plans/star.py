@@ -26,7 +26,7 @@ class TableSpec:
 
 
 SILVER: dict[str, TableSpec] = {s.name: s for s in [
-    TableSpec("dim_date", lambda spark, raw, deps: retail.dim_date(spark), ("date_sk",)),
+    TableSpec("dim_date", lambda spark, raw, deps: retail.dim_date(raw), ("date_sk",)),
     TableSpec("dim_customer_profile", lambda spark, raw, deps: retail.dim_customer_versions(raw),
               ("user_id", "valid_from")),
     TableSpec("dim_product_catalog", lambda spark, raw, deps: retail.dim_product_versions(raw),
@@ -149,7 +149,7 @@ def key_uniqueness_report(spark: SparkSession, raw: DataFrame, bars: DataFrame,
         ("dim_product_catalog", products, ("product_id", "valid_from")),
         ("dim_supplier", retail.dim_supplier_versions(raw), ("supplier_id", "valid_from")),
         ("dim_warehouse", warehouses, ("warehouse_id", "valid_from")),
-        ("dim_date", retail.dim_date(spark), ("date_sk",)),
+        ("dim_date", retail.dim_date(raw), ("date_sk",)),
         ("fact_order_service", retail.fact_order_service(raw, customers, products), ("order_id",)),
         ("fact_inventory_position", retail.fact_inventory_position(raw, warehouses, products), ("change_id",)),
         ("fact_customer_engagement", retail.fact_customer_engagement(raw, customers, products),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,6 +42,8 @@ def build_session(app: str = "tidemark", master: str | None = None,
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (dates in the model are UTC dates)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # a JSON object that repeats a name is still an object
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,10 +69,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}-{uuid.uuid4().hex[:12]}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -46,12 +46,16 @@ def body_text(value: str = "value") -> Column:
 
 
 def body_is_json_object(value: str = "value") -> Column:
-    """Body is valid UTF-8 holding exactly one JSON object."""
-    b = body_bytes(value)
-    text = b.cast("string")
+    """Body is valid UTF-8 holding exactly one JSON object.
+
+    The parser stops after the first value, so the body is put into an array
+    before its own digest: only a single complete value leaves the digest second.
+    """
+    text = body_text(value)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == F.md5(text)
     return (F.coalesce(F.expr(f"is_valid_utf8(substring(`{value}`, {HEADER_BYTES + 1}))"), F.lit(False))
-            & text.rlike(r"^\s*\{")
-            & F.expr(f"try_parse_json(cast(substring(`{value}`, {HEADER_BYTES + 1}) as string))").isNotNull())
+            & text.rlike(r"^\s*\{") & F.coalesce(whole, F.lit(False)))
 
 
 def decodable(value: str = "value") -> Column:
@@ -81,11 +85,3 @@ def bronze_columns(df: DataFrame) -> DataFrame:
         F.col("offset"),
         valid.alias("valid"),
     )
-
-
-def describe_message(df: DataFrame) -> DataFrame:
-    """Hex preview of the header, key as text and message size, for inspection."""
-    return df.select("topic", "partition", "offset",
-                     F.col("key").cast("string").alias("key"),
-                     F.hex(F.substring("value", 1, HEADER_BYTES)).alias("header_hex"),
-                     F.length("value").alias("value_size"))

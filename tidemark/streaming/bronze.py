@@ -1,9 +1,7 @@
 """Bronze ingest of the retail topics as streams.
 
-Exact repeated messages (same topic, partition, offset) are dropped with
-watermark-bounded state: messages arrive in broker-time order, so a copy is
-either caught by the de-duplication state or arrives after the watermark and
-is discarded as late; the state never grows with the history.
+Every message is kept once, however late it comes: a batch drops its own
+repeats (same topic, partition, offset) and what the table already holds.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources import wire
 from ..sources.streams import table_stream
-from .runner import check_checkpoint, drain
+from .runner import check_checkpoint, drain, path_exists
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 BRONZE_COLUMNS = ["event_source", "event_time", "schema_id", "payload_size", "json_payload", "partition",
@@ -25,19 +23,31 @@ BRONZE_COLUMNS = ["event_source", "event_time", "schema_id", "payload_size", "js
 RETAIL_TOPICS = ["orders.v1", "payments.v1", "shipments.v1", "inventory-changes.v1", "customer-interactions.v1",
                  "cdc.shop.users", "cdc.shop.customer_segments", "cdc.shop.products", "cdc.shop.suppliers",
                  "cdc.shop.warehouses", "cdc.shop.warehouse_inventory"]
-DEDUP_DELAY = "10 minutes"
-
-
-def bronze_stream(raw: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Bronze envelope rows of a raw message stream (one per distinct message)."""
-    distinct = raw.withWatermark("msg_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return wire.bronze_columns(distinct)
-
-
-def start_bronze(stream: DataFrame, table: str, checkpoint: str, name: str | None = None):
-    """Append bronze rows to ``table`` partitioned by event_source, checkpointing offsets."""
-    w = (stream.writeStream.format("parquet").outputMode("append").partitionBy("event_source")
-         .option("path", table).option("checkpointLocation", checkpoint).trigger(availableNow=True))
+STORED_ID = ["event_source", "partition", "offset"]
+
+
+def append_new(table: str):
+    """foreachBatch function appending the messages of a batch that the table doesn't hold yet.
+
+    Lateness plays no part, and a batch that runs again after a failure adds
+    nothing twice. Only keys in the batch's range of offsets are read back.
+    """
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()  # the source is read once for the range and the rows
+        rows = wire.bronze_columns(batch.dropDuplicates(MESSAGE_ID))
+        if path_exists(spark, table):
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            stored = read_bronze(spark, table).filter(F.col("offset").between(low, high))
+            rows = rows.join(stored.select(*STORED_ID), STORED_ID, "left_anti").select(*BRONZE_COLUMNS)
+        rows.write.mode("append").partitionBy("event_source").parquet(table)
+        batch.unpersist()
+    return append
+
+
+def start_bronze(raw: DataFrame, table: str, checkpoint: str, name: str | None = None):
+    """Append the bronze rows of a raw message stream to ``table``, partitioned by event_source."""
+    w = raw.writeStream.foreachBatch(append_new(table)).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     return w.start()
@@ -52,7 +62,7 @@ def ingest_retail(spark: SparkSession, base_dir: str, table: str, checkpoint: st
     """Run the bronze ingest of all topics until the source is drained; return the batch report."""
     check_checkpoint(spark, checkpoint, starting)
     raw = table_stream(spark, base_dir, "retail_messages", max_files_per_trigger)
-    return drain(start_bronze(bronze_stream(raw), table, checkpoint, "bronze_retail"))
+    return drain(start_bronze(raw, table, checkpoint, "bronze_retail"))
 
 
 @dataclass(frozen=True)
@@ -77,7 +87,7 @@ def run_fleet(spark: SparkSession, base_dir: str, specs: list[StreamSpec]) -> di
         check_checkpoint(spark, spec.checkpoint, spec.starting)
         raw = table_stream(spark, base_dir, "retail_messages", spec.max_files_per_trigger)
         raw = raw.filter(F.col("topic") == F.lit(spec.topic))
-        queries.append((spec, start_bronze(bronze_stream(raw), spec.table, spec.checkpoint,
+        queries.append((spec, start_bronze(raw, spec.table, spec.checkpoint,
                                            f"bronze_{spec.topic.replace('.', '_').replace('-', '_')}")))
     return {spec.topic: drain(q) for spec, q in queries}
 
@@ -96,7 +106,6 @@ def bronze_stream_fleet_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run_fleet(spark, base_dir, specs)
     out = None
     for spec in specs:
-        from .runner import path_exists
         if not path_exists(spark, spec.table):
             continue
         t = read_bronze(spark, spec.table)

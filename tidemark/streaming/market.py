@@ -3,31 +3,30 @@ monotonic bar filter."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import clean_symbol, epoch_ms
-from ..operators.latest import latest_by
+from ..operators.latest import earliest_by, latest_by
+from ..plans.market import normalize_bars
 from ..session import run_folder
-from ..sources.streams import table_stream
+from ..sources.streams import folder_stream, table_stream
 from ..sources.versions import VersionedTable
-from .runner import drain
+from .runner import drain, path_exists
 
 CANDLE_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "trades"]
 TRADE_COLUMNS = ["trade_id", "symbol", "trade_time", "price", "quantity", "side", "ingest_ts"]
+LIVE_BAR_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "ingest_ts"]
 STALE_SECONDS = 300
 
 
 def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Closed one-minute candles on event time; watermark = latest trade time minus ``delay``.
+    """Closed one-minute candles on event time from a stream that holds each trade once.
 
-    Redelivered trades are dropped by watermark-bounded de-duplication on
-    trade_id (a copy carries the trade time of the original).
+    The watermark is the latest trade time minus ``delay``.
     """
     t = trades.withColumn("trade_time", epoch_ms("trade_time")).withColumn("ev", F.timestamp_millis("trade_time"))
-    t = t.withWatermark("ev", delay).dropDuplicatesWithinWatermark(["trade_id"])
+    t = t.withWatermark("ev", delay)
     t = t.filter(F.col("price").isNotNull() & (F.col("price") > 0)).withColumn("symbol", clean_symbol("symbol"))
     g = t.groupBy("symbol", F.window("ev", "1 minute").alias("w")).agg(
         F.min(F.struct("trade_time", "trade_id", "price")).getField("price").alias("open"),
@@ -38,9 +37,21 @@ def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
                     "volume", "trades")
 
 
-def dedup_stream(trades: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Each trade_id once: the first (earliest ingest) copy; state bounded by the watermark."""
-    return trades.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["trade_id"]).select(*TRADE_COLUMNS)
+def append_first_copies(table: str):
+    """foreachBatch function: of each trade_id the earliest copy of the batch, unless the table has the trade."""
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        first = earliest_by(batch.select(*TRADE_COLUMNS), ["trade_id"], ["ingest_ts"], payload=TRADE_COLUMNS[1:])
+        if path_exists(batch.sparkSession, table):
+            first = first.join(batch.sparkSession.read.schema(batch.select("trade_id").schema).parquet(table), "trade_id", "left_anti")
+        first.write.mode("append").parquet(table)
+    return append
+
+
+def dedup_trades(trades: DataFrame, root: str) -> str:
+    """Run the de-duplication of a trade stream until it is drained; return the path of its table."""
+    drain(trades.writeStream.foreachBatch(append_first_copies(f"{root}/trades"))
+          .option("checkpointLocation", f"{root}/trades-checkpoint").trigger(availableNow=True).start())
+    return f"{root}/trades"
 
 
 def fresh_trades(trades: DataFrame, stale_seconds: int = STALE_SECONDS) -> DataFrame:
@@ -70,35 +81,24 @@ def latest_tick_upsert(table: VersionedTable):
     return upsert
 
 
-def monotonic_filter(key: tuple, pdfs, state):
-    """Per symbol: pass a bar only when newer than the last bar written for the symbol."""
-    last = state.get[0] if state.exists else None
-    out = []
-    for pdf in pdfs:
-        pdf = pdf.sort_values(["ingest_ts", "time"], kind="mergesort")
-        for row in pdf.itertuples(index=False):
-            if last is None or row.time > last:
-                out.append(row)
-                last = row.time
-    if last is not None:
-        state.update((int(last),))
-    if out:
-        yield pd.DataFrame(out)
-    else:
-        yield pd.DataFrame(columns=["symbol", "time", "open", "high", "low", "close", "volume", "ingest_ts"])
-
+def append_newer_bars(table: str):
+    """foreachBatch function passing a one-minute bar only if it is newer than all its symbol had before it.
 
-MONOTONIC_SCHEMA = ("symbol string, time long, open double, high double, low double, close double, "
-                    "volume long, ingest_ts timestamp")
-
-
-def monotonic_bars(bars: DataFrame) -> DataFrame:
-    """Live one-minute bars written only when newer than the symbol's last written bar."""
-    b = bars.filter(F.col("resolution") == "1").select(
-        clean_symbol("symbol").alias("symbol"), epoch_ms("time").alias("time"), "open", "high", "low", "close",
-        "volume", "ingest_ts").filter(F.col("time") > 0)
-    return b.groupBy("symbol").applyInPandasWithState(
-        monotonic_filter, MONOTONIC_SCHEMA, "last_time long", "append", GroupStateTimeout.NoTimeout)
+    Inside a batch bars count in order of arrival; before it, the last bar stored.
+    """
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        bars = normalize_bars(batch.filter(F.col("resolution") == "1")).select(*LIVE_BAR_COLUMNS)
+        before = Window.partitionBy("symbol").orderBy("ingest_ts", "time").rowsBetween(Window.unboundedPreceding, -1)
+        bars = bars.withColumn("seen", F.max("time").over(before))
+        if path_exists(spark, table):
+            stored = spark.read.schema(bars.select(*LIVE_BAR_COLUMNS).schema).parquet(table)
+            bars = bars.join(stored.groupBy("symbol").agg(F.max("time").alias("last")), "symbol", "left")
+        else:
+            bars = bars.withColumn("last", F.lit(None).cast("long"))
+        newer = F.col("time") > F.coalesce(F.greatest("seen", "last"), F.lit(0))
+        bars.filter(newer).select(*LIVE_BAR_COLUMNS).write.mode("append").parquet(table)
+    return append
 
 
 # --------------------------------------------------------------------------- job entry points
@@ -110,14 +110,15 @@ def _to_table(stream: DataFrame, root: str, mode: str = "append"):
 
 def stream_trade_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "trade_candles")
-    drain(_to_table(candle_stream(table_stream(spark, base_dir, "trades")), root))
+    source = table_stream(spark, base_dir, "trades")
+    once = folder_stream(spark, dedup_trades(source, root), source.schema, max_files_per_trigger=1000)
+    drain(_to_table(candle_stream(once), root))
     return spark.read.parquet(f"{root}/table").select(*CANDLE_COLUMNS)
 
 
 def stream_trade_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "trade_dedup")
-    drain(_to_table(dedup_stream(table_stream(spark, base_dir, "trades")), root))
-    return spark.read.parquet(f"{root}/table").select(*TRADE_COLUMNS)
+    return spark.read.parquet(dedup_trades(table_stream(spark, base_dir, "trades"), root)).select(*TRADE_COLUMNS)
 
 
 def stream_latest_tick_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,5 +133,6 @@ def stream_latest_tick_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_monotonic_bars_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "monotonic_bars")
-    drain(_to_table(monotonic_bars(table_stream(spark, base_dir, "bars")), root))
+    drain(table_stream(spark, base_dir, "bars").writeStream.foreachBatch(append_newer_bars(f"{root}/table"))
+          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     return spark.read.parquet(f"{root}/table")

@@ -19,7 +19,7 @@ STATE = ["ts_ms", "partition", "offset", "deleted", "email", "country", "created
 def user_changes(batch: DataFrame) -> DataFrame:
     ch = retail.cdc_changes(batch, "cdc.shop.users")
     return ch.select(F.col("any_user_id").alias("user_id"), "ts_ms", "partition", "offset",
-                     (F.col("op") == "d").alias("deleted"), "email", "country",
+                     F.col("op").eqNullSafe("d").alias("deleted"), "email", "country",
                      F.col("created_at").try_cast("bigint").alias("created_us")).filter(F.col("user_id").isNotNull())
 
 

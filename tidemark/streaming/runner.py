@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger("tidemark.streaming")
 
@@ -22,34 +22,14 @@ def check_checkpoint(spark: SparkSession, checkpoint: str, starting: str = "earl
     A start position of 'earliest' is ignored once a checkpoint exists; that
     is logged as a warning so a rerun meant as a full reload is noticed.
     """
+    if starting != "earliest":
+        raise ValueError("a stream over files can only start from 'earliest'")
     exists = path_exists(spark, f"{checkpoint}/offsets")
-    if exists and starting == "earliest":
+    if exists:
         log.warning("checkpoint %s exists: resuming from it, the 'earliest' start is ignored", checkpoint)
     return exists
 
 
-class ProgressLog(StreamingQueryListener):
-    """Collects (query name, batch id, input rows, rows dropped by watermark) per micro-batch."""
-
-    def __init__(self):
-        self.batches: list[dict] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        dropped = sum(getattr(s, "numRowsDroppedByWatermark", 0) or 0 for s in p.stateOperators)
-        self.batches.append({"name": p.name, "batch_id": p.batchId, "input_rows": p.numInputRows,
-                             "dropped_late": dropped})
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
 def batch_report(query: StreamingQuery) -> list[dict]:
     """Rows per micro-batch of a finished query, from its recent progress."""
     out = []
