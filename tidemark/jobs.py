@@ -6,7 +6,7 @@ Used by the command line (``python -m tidemark``) and by the test suite.
 
 from __future__ import annotations
 
-from .plans import indicators, logs, market, metrics, news, retail, star, tables
+from .plans import feed, indicators, logs, market, metrics, news, retail, sales, schemas, star, tables
 from .streaming import bronze as bronze_streams
 from .streaming import market as market_streams
 from .streaming import retail as retail_streams
@@ -30,11 +30,18 @@ JOBS = {
     "warehouse_stock_current": retail.warehouse_stock_current_job,
     "dim_date": retail.dim_date_job,
     "order_payment_gap": retail.order_payment_gap_job,
+    "retail_sales_daily": sales.retail_sales_daily_job,
+    "product_conversion": sales.product_conversion_job,
+    "payload_schema_check": schemas.payload_schema_check_job,
     "segment_value_update": retail.segment_value_update_job,
     # market
     "bars_clean_backfill": market.bars_clean_backfill_job,
     "bars_incremental_append": market.bars_incremental_append_job,
     "candles_resample": market.candles_resample_job,
+    "daily_bar_gaps": market.daily_bar_gaps_job,
+    "feed_trades_normalise": feed.feed_trades_normalise_job,
+    "feed_quotes_normalise": feed.feed_quotes_normalise_job,
+    "market_index_daily": feed.market_index_daily_job,
     "minute_bar_dedup_rebuild": market.minute_bar_dedup_rebuild_job,
     "bar_table_compaction": market.bar_table_compaction_job,
     "compaction_reconcile": market.compaction_reconcile_job,

@@ -89,6 +89,29 @@ def incremental_bars(bars: DataFrame, cutoff: str = "2025-01-02 12:00:00") -> Da
             .select(*BAR_COLUMNS))
 
 
+def daily_bar_gaps(bars: DataFrame) -> DataFrame:
+    """Unbroken runs of trading days on which a symbol has no daily bar, after its first one.
+
+    Trading days are those on which any symbol has a bar. Each knows the trading
+    days around it, so a symbol's gaps show between one bar and the next. The
+    window over all days is bounded by the calendar.
+    """
+    daily = clean_bars(bars.filter(F.col("resolution") == "1D"))
+    daily = materialize(daily.select("symbol", utc_date_ms("time").alias("day")).distinct())
+    order = Window.orderBy("day")
+    days = daily.select("day").distinct().select(
+        "day", F.row_number().over(order).alias("n"), F.lag("day").over(order).alias("before"),
+        F.lead("day").over(order).alias("after"), F.max("day").over(Window.partitionBy()).alias("last_day"),
+        F.count("day").over(Window.partitionBy()).alias("days"))
+    own = Window.partitionBy("symbol").orderBy("day")
+    held = daily.join(days, "day").withColumns({"next_n": F.lead("n").over(own), "gap_end": F.lead("before").over(own)})
+    missing = F.coalesce("next_n", F.col("days") + 1) - F.col("n") - 1
+    return held.filter(missing > 0).select(
+        "symbol", F.col("after").alias("gap_from"), F.coalesce("gap_end", "last_day").alias("gap_to"),
+        missing.cast("bigint").alias("missing_days"), F.col("day").alias("last_bar_date"),
+        F.col("next_n").isNull().alias("still_open"))
+
+
 def candles_resample(bars: DataFrame) -> DataFrame:
     """5m, 15m, 30m, 1h and 4h candles from clean one-minute bars."""
     m = minute_bars(bars).select("symbol", "time", "open", "high", "low", "close", "volume")
@@ -596,6 +619,10 @@ def bars_incremental_append_job(spark: SparkSession, base_dir: str) -> DataFrame
     return incremental_bars(Catalog(spark, base_dir).bars)
 
 
+def daily_bar_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_bar_gaps(Catalog(spark, base_dir).bars)
+
+
 def candles_resample_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return candles_resample(Catalog(spark, base_dir).bars)
 

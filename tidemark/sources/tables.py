@@ -96,6 +96,21 @@ METRIC_SAMPLES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+FEED_MESSAGES = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+])
+
+MESSAGE_SCHEMAS = T.StructType([
+    T.StructField("schema_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("required", T.BooleanType()),
+])
+
 SCHEMAS = {
     "trades": TRADES,
     "bars": BARS,
@@ -105,6 +120,8 @@ SCHEMAS = {
     "crawled_pages": CRAWLED_PAGES,
     "service_logs": SERVICE_LOGS,
     "metric_samples": METRIC_SAMPLES,
+    "feed_messages": FEED_MESSAGES,
+    "message_schemas": MESSAGE_SCHEMAS,
 }
 
 

@@ -45,17 +45,21 @@ def body_text(value: str = "value") -> Column:
     return body_bytes(value).cast("string")
 
 
-def body_is_json_object(value: str = "value") -> Column:
-    """Body is valid UTF-8 holding exactly one JSON object.
+def json_object(text: Column) -> Column:
+    """The one JSON object that ``text`` holds, as a variant; null for anything else.
 
-    The parser stops after the first value, so the body is put into an array
+    The parser stops after the first value, so the text is put into an array
     before its own digest: only a single complete value leaves the digest second.
     """
-    text = body_text(value)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
     whole = F.try_variant_get(listed, "$[1]", "string") == F.md5(text)
-    return (F.coalesce(F.expr(f"is_valid_utf8(substring(`{value}`, {HEADER_BYTES + 1}))"), F.lit(False))
-            & text.rlike(r"^\s*\{") & F.coalesce(whole, F.lit(False)))
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def body_is_json_object(value: str = "value") -> Column:
+    """Body is valid UTF-8 holding exactly one JSON object."""
+    valid = F.expr(f"is_valid_utf8(substring(`{value}`, {HEADER_BYTES + 1}))")
+    return F.coalesce(valid, F.lit(False)) & json_object(body_text(value)).isNotNull()
 
 
 def decodable(value: str = "value") -> Column:
