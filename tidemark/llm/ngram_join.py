@@ -39,6 +39,7 @@ from .stored import Scratch, sized
 
 _WORDS = 8  # 64-bit words of a signature
 _SIGNATURE = [f"w{i}" for i in range(_WORDS)]
+_PARTS = 2  # prefix shingles are shuffled in so many parts
 
 
 def _signatures(sets: list[np.ndarray]) -> list[pa.Array]:
@@ -64,7 +65,7 @@ def _survey(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = CountSketch()
         id_type = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=2 << 20):
             id_type = batch.column("id").type
             sets = list(shingle_sets(batch.column("text"), n))
             sketch.add(np.concatenate(sets))
@@ -99,10 +100,10 @@ def _total_counts(parts: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(r.ranks) for r in sorted(rows, key=lambda r: r.part)), np.uint8)
 
 
-def _prefixes(docs: DataFrame, n: int, threshold: float, ranks) -> DataFrame:
-    """The prefix shingles of every set, with their place in its order."""
+def _prefixes(docs: DataFrame, n: int, threshold: float, ranks, part: int) -> DataFrame:
+    """The prefix shingles of every set that belong to one of ``_PARTS`` parts, with their place in the set's order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=2 << 20):
             tokens, nodes, sizes = [np.zeros(0, np.uint64)], [], []
             for shingles in shingle_sets(batch.column("text"), n):
                 if size := len(shingles):
@@ -111,18 +112,35 @@ def _prefixes(docs: DataFrame, n: int, threshold: float, ranks) -> DataFrame:
                     sizes.append(size)
             counts = np.array([len(t) for t in tokens[1:]], np.int64)
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            token = np.concatenate(tokens)
+            mine = token % np.uint64(_PARTS) == part
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), counts)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), counts)), pa.array(place.astype(np.int32))],
+                [pa.array(column[mine]) for column in (
+                    token.view(np.int64), np.repeat(np.array(nodes, np.int64), counts),
+                    np.repeat(np.array(sizes, np.int32), counts), place.astype(np.int32))],
                 ["token", "node", "size", "place"])
 
     return docs.select("text").mapInArrow(run, "token long, node long, size int, place int")
 
 
+def _shared_prefixes(docs: DataFrame, n: int, threshold: float, ranks, scratch: Scratch) -> DataFrame:
+    """The prefix shingles that more than one set has.
+
+    Most prefix shingles are in one set only, but all must be shuffled to tell.
+    They go part by part, so the disk holds the shuffle files of one part.
+    """
+    token = Window.partitionBy("token")
+    return reduce(DataFrame.unionByName, [
+        scratch.put(_prefixes(docs, n, threshold, ranks, part)
+                    .withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
+                    .where("low < high").drop("low", "high").distinct())
+        for part in range(_PARTS)])
+
+
 def _full_sets(docs: DataFrame, n: int) -> DataFrame:
     """The shingles of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=2 << 20):
             sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()),
                                               pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -224,10 +242,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranks = spark.sparkContext.broadcast(_total_counts(survey.where("part is not null").select("part", "counts")))
 
     named = texts.where("id is not null")
-    token = Window.partitionBy("token")
-    shared = scratch.put(_prefixes(named, n, percent / 100, ranks)
-                         .withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
-                         .where("low < high").drop("low", "high").distinct())
+    shared = _shared_prefixes(named, n, percent / 100, ranks, scratch)
     nodes = shared.select("node").distinct()
     owners = scratch.put(known.where("id is not null").join(nodes, "node").groupBy("node", "size", *_SIGNATURE)
                          .agg(F.min("id").alias("id"), F.first("bits").alias("bits")))
