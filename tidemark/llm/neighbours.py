@@ -20,53 +20,94 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINES = 128
-NEEDED = 0.85  # share of lines on which a candidate must collide
-CANDIDATES = 0.15  # share of a block to verify, besides twice the neighbours asked for
-_BLOCK, _QUERIES = 16384, 512
+NEEDED = 0.75  # share of lines on which a candidate must collide
+CANDIDATES = 0.02  # share of a block to verify, besides twice the neighbours asked for
+_BLOCK, _QUERIES, _STEPS = 8192, 4096, 128
+
+
+def _add(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
+    """Sums of 64 pairs of numbers per word; item ``i`` of a list holds bit ``i`` of every number."""
+    out, carry = [], np.zeros_like(a[0])
+    for x, y in zip(a, b):
+        odd = x ^ y
+        out.append(odd ^ carry)
+        carry = (x & y) | (carry & odd)
+    return [*out, carry]
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of vectors.
+
+    A line is cut into steps of equally many vectors. For every step the index
+    keeps the set of vectors before it, one bit each, so any window on the line
+    is the difference of two sets, and collisions are counted 64 vectors at a time.
+    """
 
     def __init__(self, vectors: np.ndarray, seed: int = 7):
         self.vectors = vectors
-        norms = np.square(vectors).sum(axis=1)
+        count, size = len(vectors), vectors.shape[1] + 1
+        scaled = vectors / np.abs(vectors).max()  # so that no square overflows
+        norms = np.square(scaled).sum(axis=1)
         rest = np.sqrt(np.maximum(norms.max() - norms, 0))
-        self._lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
-        places = np.column_stack([vectors, rest]) @ self._lines
-        self._order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32)
-        self._places = np.take_along_axis(places.T, self._order, axis=1)
         self._radius = float(np.sqrt(norms.max()))
-        # windows begin somewhat narrower than some of the vectors needed
-        self._first_width = self._radius * 0.1
-        probes = vectors[np.linspace(0, len(vectors) - 1, 16).astype(int)]
-        self._first_width = 0.92 * float(np.median([self._collide(p, 20)[1] for p in probes]))
-
-    def _collide(self, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+        # lines of one rotation stand at right angles, which makes counts follow distances more closely
+        rng = np.random.default_rng(seed)
+        turns = [np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(-(-LINES // size))]
+        self._lines = np.hstack(turns)[:, :LINES]
+        places = (np.column_stack([scaled, rest]) @ self._lines).T
+        cuts = np.linspace(0, count, min(count, _STEPS) + 1).astype(int)
+        self._edges = np.sort(places, axis=1)[:, cuts[:-1]]
+        self._before = np.zeros((LINES, len(cuts), -(-count // 64) * 8), np.uint8)
+        for place, edges, before in zip(places, self._edges, self._before):
+            step = (np.searchsorted(edges, place, "right") - 1).astype(np.uint8)
+            before[:, :-(-count // 8)] = np.packbits(step < np.arange(len(cuts), dtype=np.uint8)[:, None], axis=1, bitorder="little")
+        self._before = self._before.view(np.uint64)
+        # windows begin somewhat narrower than some of the vectors need
+        self._first_width = self._radius * 0.5 / np.sqrt(size)
+        probes = vectors[np.linspace(0, count - 1, 16).astype(int)]
+        self._first_width = 0.95 * float(np.median([width for _, width in self._collide(probes, 20)]))
+
+    def _counts(self, low: np.ndarray, high: np.ndarray, first: int, last: int) -> list[np.ndarray]:
+        """On how many of the lines from ``first`` to ``last`` each vector lies in each query's window."""
+        if last - first == 1:
+            return [self._before[first][high[first]] ^ self._before[first][low[first]]]
+        middle = first + (last - first + 1) // 2
+        a, b = self._counts(low, high, first, middle), self._counts(low, high, middle, last)
+        return _add(a, b + [np.zeros_like(a[0])] * (len(a) - len(b)))
+
+    def _collide(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, float]]:
+        """For each query the vectors that collide with it often enough, and the first width that gives sufficiently many."""
         count = len(self.vectors)
         wanted = min(count, 2 * k + int(CANDIDATES * count))
-        centre = (query * (self._radius / float(np.sqrt(np.square(query).sum())))) @ self._lines[:-1]
-        width = self._first_width
-        while True:
-            parts = [order[np.searchsorted(at, c - width):np.searchsorted(at, c + width, "right")]
-                     for order, at, c in zip(self._order, self._places, centre)]
-            hits = np.bincount(np.concatenate(parts), minlength=count)
-            found = np.flatnonzero(hits >= NEEDED * LINES)
-            if len(found) >= wanted:
-                return found, width
-            width *= 1.08
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Vectors that collide with the query often enough, at the first width that gives sufficiently many."""
-        return self._collide(query, k)[0]
-
-    def nearest(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact products of the ``k`` best candidates other than ``own``, ties to the smaller id."""
-        found = self.candidates(query, k)
-        found = found[ids[found] != own]
-        scores = (self.vectors[found] * query).sum(axis=1)
-        best = np.lexsort((ids[found], -scores))[:k]
-        return ids[found][best], scores[best]
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        scaled *= self._radius / np.sqrt(np.square(scaled).sum(axis=1, keepdims=True))
+        centres = (scaled @ self._lines[:-1]).T
+        out: list = [None] * len(queries)
+        open_, width, needed = np.arange(len(queries)), self._first_width, int(np.ceil(NEEDED * LINES))
+        while len(open_):
+            at = centres[:, open_]
+            low = np.array([np.searchsorted(e, c - width, "right") - 1 for e, c in zip(self._edges, at)]).clip(0)
+            high = np.array([np.searchsorted(e, c + width, "right") for e, c in zip(self._edges, at)])
+            enough = np.full((len(open_), self._before.shape[2]), ~np.uint64(0))
+            for i, bits in enumerate(self._counts(low, high, 0, LINES)):
+                enough = bits & enough if needed >> i & 1 else bits | enough
+            done = np.bitwise_count(enough).sum(axis=1) >= wanted
+            for i, row in zip(open_[done], enough[done]):
+                out[i] = np.flatnonzero(np.unpackbits(row.view(np.uint8), bitorder="little")), width
+            open_, width = open_[~done], width * 1.03
+        return out
+
+    def nearest(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query the ids and exact products of the ``k`` best candidates other than ``own``, ties to the smaller id."""
+        out = []
+        for start in range(0, len(queries), 256):
+            part = queries[start:start + 256]
+            for query, mine, (found, _) in zip(part, own[start:start + 256], self._collide(part, k)):
+                found = found[ids[found] != mine]
+                scores = (self.vectors[found] * query).sum(axis=1)
+                best = np.lexsort((ids[found], -scores))[:k]
+                out.append((ids[found][best], scores[best]))
+        return out
 
 
 def _arrays(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +148,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
             for i in range(batch.num_rows):
                 ids, vectors = _arrays(batch.column(0)[i].values)
                 asking, queries = _arrays(batch.column(1)[i].values)
-                index = CollisionIndex(vectors)
-                found = [index.nearest(q, ids, own, k) for own, q in zip(asking, queries)]
+                found = CollisionIndex(vectors).nearest(queries, ids, asking, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(asking, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
                      pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "id", "score"])
