@@ -240,10 +240,36 @@ def gold_daily_summary(bars: DataFrame, securities: DataFrame, band: float = DEF
     return gold_from_daily(daily_bars(bars), sector_map(securities), band)
 
 
-def gold_window(gold: DataFrame, as_of: str = "2024-12-31", days: int = 5) -> DataFrame:
-    """Gold rows with trade_date in (as_of - days, as_of]; previous close still from the latest earlier bar."""
-    end = F.to_date(F.lit(as_of))
-    return gold.filter((F.col("trade_date") > F.date_sub(end, days)) & (F.col("trade_date") <= end))
+def dated_bars(bars: DataFrame) -> DataFrame:
+    """Normalised daily bars of the preferred feed with their UTC trade date, copies included."""
+    b = prefer_primary(normalize_bars(bars.filter(F.col("resolution") == "1D")))
+    return b.withColumn("trade_date", utc_date_ms("time"))
+
+
+def latest_trade_day(bars: DataFrame):
+    """The latest day with a daily bar, None without any."""
+    return dated_bars(bars).agg(F.max("trade_date")).first()[0]
+
+
+def gold_between(bars: DataFrame, securities: DataFrame, first, last, band: float = DEFAULT_BAND) -> DataFrame:
+    """Gold rows of the days from ``first`` to ``last``.
+
+    Of all earlier bars only each symbol's latest is needed, for the previous
+    close. They share one slot of the aggregate, so one row per symbol is left
+    of them before the shuffle.
+    """
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    slot = F.when(F.col("trade_date") >= first, F.col("trade_date"))
+    d = dated_bars(bars).filter(F.col("trade_date") <= last).withColumn("slot", slot)
+    d = latest_by(d, ["symbol", "slot"], ["trade_date", "ingest_ts", nulls_low("volume"), "close"],
+                  payload=["trade_date", "open", "high", "low", "close", "volume"])
+    return gold_from_daily(d, sector_map(securities), band).filter(F.col("trade_date") >= first)
+
+
+def gold_window(bars: DataFrame, securities: DataFrame, as_of: str = "2024-12-31", days: int = 5) -> DataFrame:
+    """Gold rows of the ``days`` days up to ``as_of``."""
+    end = datetime.fromisoformat(as_of).date()
+    return gold_between(bars, securities, end - timedelta(days=days - 1), end)
 
 
 def on_date(gold: DataFrame, date: str | None = None) -> DataFrame:
@@ -656,10 +682,11 @@ def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold_daily_summary(c.bars, c.securities)
 
 
-def _served_gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The gold table as serving queries read it: computed once and stored, because
-    each serving query reads it in more than one branch (latest date, gainers and losers)."""
-    return materialize(_gold(spark, base_dir))
+def _latest_gold(spark: SparkSession, base_dir: str) -> tuple:
+    """Gold rows of the latest trading day, which serving queries show by default, and that day."""
+    c = Catalog(spark, base_dir)
+    day = latest_trade_day(c.bars)
+    return gold_between(c.bars, c.securities, day, day), day
 
 
 def gold_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -667,31 +694,32 @@ def gold_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold_window(_gold(spark, base_dir))
+    c = Catalog(spark, base_dir)
+    return gold_window(c.bars, c.securities)
 
 
 def daily_summary_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_summary_lookup(_served_gold(spark, base_dir))
+    return daily_summary_lookup(*_latest_gold(spark, base_dir))
 
 
 def top_movers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_movers(_served_gold(spark, base_dir))
+    return top_movers(*_latest_gold(spark, base_dir))
 
 
 def sector_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sector_summary(_served_gold(spark, base_dir))
+    return sector_summary(*_latest_gold(spark, base_dir))
 
 
 def market_breadth_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_breadth(_served_gold(spark, base_dir))
+    return market_breadth(*_latest_gold(spark, base_dir))
 
 
 def market_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_summary(_served_gold(spark, base_dir))
+    return market_summary(*_latest_gold(spark, base_dir))
 
 
 def losers_by_abs_move_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losers_by_abs_move(_served_gold(spark, base_dir))
+    return losers_by_abs_move(*_latest_gold(spark, base_dir))
 
 
 def candle_history_page_job(spark: SparkSession, base_dir: str) -> DataFrame:

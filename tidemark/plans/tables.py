@@ -38,7 +38,7 @@ def write_gold(gold: DataFrame, path: str) -> int:
 
 def refresh_gold(bars: DataFrame, securities: DataFrame, path: str, as_of: str = "2024-12-31", days: int = 5) -> int:
     """Replace only the last ``days`` trade-date partitions of the gold table."""
-    return write_gold(market.gold_window(market.gold_daily_summary(bars, securities), as_of, days), path)
+    return write_gold(market.gold_window(bars, securities, as_of, days), path)
 
 
 def rebuild_minute_tables(spark: SparkSession, bars: DataFrame, root: str) -> dict:
