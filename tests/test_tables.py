@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def test_insert_new_skips_stored_ids(spark):
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == ["a", "b", "c"]
 
 
+def test_gold_of_some_days_equals_those_days_of_the_full_table(spark):
+    # made-up bars: "A" has a copy and a gap before the range, "B" starts inside it, "C" ends before it
+    day = 86_400_000
+    rows = [("A", 1, 10.0, 5), ("A", 1, 11.0, 6), ("A", 5, 12.0, 1), ("A", 6, 9.0, 1), ("B", 5, 3.0, 1), ("C", 2, 7.0, 1), ("A", 8, 1.0, 1)]
+    bars = spark.createDataFrame([(s, "1D", (20_000 + d) * day, c, c, c, c, v, "feed_a") for s, d, c, v in rows],
+                                 "symbol string, resolution string, time long, open double, high double, low double, "
+                                 "close double, volume long, source string").selectExpr("*", "timestamp'2025-01-01' ingest_ts")
+    sec = read_table(spark, data_dir("sf0.001"), "securities")
+    first, last = (date(1970, 1, 1) + timedelta(days=20_000 + d) for d in (5, 6))
+    want = market.gold_daily_summary(bars, sec).where(F.col("trade_date").between(first, last))
+    got = sorted(market.gold_between(bars, sec, first, last).collect())
+    assert got == sorted(want.collect())
+    assert [(r.symbol, r.close, r.prev_close) for r in got] == [("A", 12.0, 11.0), ("A", 9.0, 12.0), ("B", 3.0, None)]
+
+
 def test_gold_refresh_touches_only_recent_partitions(spark):
     base = data_dir("sf0.01")
     bars, sec = read_table(spark, base, "bars"), read_table(spark, base, "securities")
