@@ -48,11 +48,10 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     """Square roots of term shares, one row per text; an empty or null text gives zeros."""
     raw, at = text_bytes(texts)
     out = np.zeros((len(texts), _TERMS), np.float32)
-    kind = _KIND[raw]
     for i, text in enumerate(texts.to_pylist()):
         if not text:
             continue
-        own = kind[at[i]:at[i + 1]]
+        own = _KIND[raw[at[i]:at[i + 1]]]
         pairs = np.bincount(own[:-1] * _KINDS + own[1:], minlength=_KINDS * _KINDS)
         out[i, :-2] = np.sqrt(pairs / max(1, len(own) - 1))
         words = text.split()
@@ -115,7 +114,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=2 << 20):
             terms = term_counts(batch.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"),
                                               pa.array([row.tobytes() for row in terms], pa.binary())], ["id", "label", "terms"])
@@ -135,7 +134,7 @@ def score_quality(docs: DataFrame, model: NeighbourVote, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", max_rows=500):
+        for batch in slices(batches, "text", max_rows=200, max_bytes=2 << 20):
             score = np.clip(shared.value.score(term_counts(batch.column("text"))), 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score, pa.float64())], ["id", "score"])
 
