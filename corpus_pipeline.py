@@ -24,10 +24,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.near_duplicates(docs)
-    copies = Scratch(spark, "copies").put(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id; a row without id only if no other has one.
+
+    Ids may repeat, so rows are told apart by id and text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = ngram_join.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    marked = Scratch(spark, "copies").put(
+        groups.groupBy("key").agg(F.bool_or(F.col("key") != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+        .where("copy or rows > 1"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    single = rows.join(sized(marked.select("key")), "key", "left_anti")
+    repeated = rows.join(sized(marked.where("not copy").select("key")), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
