@@ -12,7 +12,7 @@ from tidemark.plans import market, retail
 from tidemark.sources.streams import folder_stream
 from tidemark.sources.tables import RETAIL_MESSAGES, read_table
 from tidemark.streaming import bronze
-from tidemark.streaming.market import append_newer_bars
+from tidemark.streaming.market import append_newer_bars, write_candles
 from tidemark.streaming.runner import check_checkpoint, drain
 
 
@@ -62,6 +62,16 @@ def test_stream_candles_equal_batch_for_closed_minutes(spark):
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_candles_hold_the_trades_of_all_files(spark, tmp_path):
+    at = F.col("id") * 60_000 + 1_700_000_000_000
+    trades = spark.range(5_000).select(
+        F.col("id").cast("string").alias("trade_id"), F.lit("QXV").alias("symbol"), at.alias("trade_time"), F.lit(10.0).alias("price"),
+        F.lit(1).cast("long").alias("quantity"), F.lit("B").alias("side"), F.timestamp_millis(at).alias("ingest_ts"))
+    trades.repartition(2_100).write.parquet(f"{tmp_path}/trades")
+    candles = spark.read.parquet(write_candles(spark, f"{tmp_path}/trades", trades.schema, str(tmp_path)))
+    assert candles.agg(F.sum("trades")).first()[0] == 4_998  # the last two minutes are still open
+
+
 def test_latest_tick_table_equals_batch(spark):
     from tidemark.streaming.market import fresh_trades
     got = JOBS["stream_latest_tick"](spark, data_dir("sf0.01"))

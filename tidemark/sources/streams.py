@@ -23,7 +23,10 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
             .parquet(base_dir))
 
 
-def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of every Parquet file landing in ``path``."""
+def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream of every Parquet file landing in ``path``; without a cap, all files there are one batch."""
     use_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import clean_symbol, epoch_ms
 from ..operators.latest import earliest_by, latest_by
@@ -54,6 +55,16 @@ def dedup_trades(trades: DataFrame, root: str) -> str:
     return f"{root}/trades"
 
 
+def write_candles(spark: SparkSession, trades: str, schema: T.StructType, root: str) -> str:
+    """Run the candle stream over a table that holds each trade once until it is drained; return the path of the candles.
+
+    Each file of the table can span all of its time, so all files are read in one
+    batch: the watermark of a first batch would drop the trades of the next.
+    """
+    drain(_to_table(candle_stream(folder_stream(spark, trades, schema, max_files_per_trigger=None)), root))
+    return f"{root}/table"
+
+
 def fresh_trades(trades: DataFrame, stale_seconds: int = STALE_SECONDS) -> DataFrame:
     """Cleaned trades that are not stale replays (ingest within ``stale_seconds`` of trade time)."""
     t = trades.select("trade_id", clean_symbol("symbol").alias("symbol"), epoch_ms("trade_time").alias("trade_time"),
@@ -111,9 +122,7 @@ def _to_table(stream: DataFrame, root: str, mode: str = "append"):
 def stream_trade_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "trade_candles")
     source = table_stream(spark, base_dir, "trades")
-    once = folder_stream(spark, dedup_trades(source, root), source.schema, max_files_per_trigger=1000)
-    drain(_to_table(candle_stream(once), root))
-    return spark.read.parquet(f"{root}/table").select(*CANDLE_COLUMNS)
+    return spark.read.parquet(write_candles(spark, dedup_trades(source, root), source.schema, root)).select(*CANDLE_COLUMNS)
 
 
 def stream_trade_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
