@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import data_dir, diff, rows_of_spark
@@ -88,6 +89,16 @@ def test_customer_upsert_equals_batch_current_state(spark):
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
 
+@pytest.mark.parametrize("table, jobs", [
+    ("trades", ["stream_trade_candles", "stream_trade_dedup", "stream_latest_tick"]), ("bars", ["stream_monotonic_bars"]),
+    ("retail_messages", ["bronze_ingest_retail", "bronze_stream_fleet", "customer_current_upsert"])])
+def test_tables_of_part_files_are_streamed_whole(spark, tmp_path, table, jobs):
+    read_table(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in jobs:
+        want = rows_of_spark(JOBS[job](spark, data_dir("sf0.001")))
+        assert want and not diff(rows_of_spark(JOBS[job](spark, str(tmp_path))), want)
+
+
 def test_late_messages_are_kept_once(spark):
     work = tempfile.mkdtemp(prefix="run-")
     t = pq.read_table(os.path.join(data_dir("sf0.001"), "retail_messages.parquet"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources import wire
 from ..sources.streams import table_stream
+from ..sources.tables import RETAIL_MESSAGES
 from .runner import check_checkpoint, drain, path_exists
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -54,7 +55,9 @@ def start_bronze(raw: DataFrame, table: str, checkpoint: str, name: str | None =
 
 
 def read_bronze(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*BRONZE_COLUMNS)
+    """The rows of a bronze table, which has no files yet if its stream met no message."""
+    schema = wire.bronze_columns(spark.createDataFrame([], RETAIL_MESSAGES)).schema
+    return spark.read.schema(schema).parquet(table).select(*BRONZE_COLUMNS)
 
 
 def ingest_retail(spark: SparkSession, base_dir: str, table: str, checkpoint: str,
