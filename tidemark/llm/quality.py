@@ -61,6 +61,10 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
 @dataclass
 class NeighbourVote:
     """Labelled latent vectors and the projection that leads to them."""
@@ -72,23 +76,21 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray) -> "NeighbourVote":
+        """Fit on 32-bit term counts, which are weighted in place."""
         if not len(terms):
-            return cls(np.ones(_TERMS), np.zeros((_TERMS, 1)), np.zeros((0, 1)), labels)
-        weights = 1 + np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0)))
-        weighted = terms * weights
+            return cls(np.ones(_TERMS, np.float32), np.zeros((_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels)
+        weights = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
+        terms *= weights  # in place: this matrix is the largest thing that the fit holds
         rank = min(DIMENSIONS, len(terms))
-        axes = np.random.default_rng(3).standard_normal((_TERMS, rank + 8))
+        axes = np.random.default_rng(3).standard_normal((_TERMS, rank + 8)).astype(np.float32)
         for _ in range(4):  # subspace iteration towards the leading singular vectors
-            axes, _ = np.linalg.qr(weighted.T @ (weighted @ axes))
-        _, _, turn = np.linalg.svd(weighted @ axes, full_matrices=False)
+            axes, _ = np.linalg.qr(terms.T @ (terms @ axes))
+        _, _, turn = np.linalg.svd(terms @ axes, full_matrices=False)
         axes = axes @ turn.T[:, :rank]
-        model = cls(weights, axes, np.zeros((0, rank)), labels)
-        model.vectors = model.place(terms)
-        return model
+        return cls(weights, axes, _unit(terms @ axes), labels)
 
     def place(self, terms: np.ndarray) -> np.ndarray:
-        latent = (terms * self.weights) @ self.axes
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        return _unit((terms * self.weights) @ self.axes)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Weighted share of label 1 among the nearest; the plain share of all where nothing is near."""
@@ -107,7 +109,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 label_col: str = "quality", sample: int = SAMPLE) -> NeighbourVote:
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
-    Labels that are null are left out; of several labels for an id, the lowest counts.
+    Labels that are null are left out; of several labels for an id, the lowest
+    counts, and of several texts one.
     """
     rows = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
             .agg(F.min(label_col).cast("double").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample))
@@ -120,10 +123,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                                               pa.array([row.tobytes() for row in terms], pa.binary())], ["id", "label", "terms"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    got = texts.join(F.broadcast(rows), "id").select("id", "label", "text").mapInArrow(
-        run, f"id {kind}, label double, terms binary").toArrow().sort_by("id")
-    terms = np.frombuffer(b"".join(got["terms"].to_pylist()), np.float16).reshape(-1, _TERMS).astype(np.float32)
-    return NeighbourVote.fit(terms, got["label"].to_numpy())
+    found = texts.join(F.broadcast(rows), "id").select("id", "label", "text").mapInArrow(run, f"id {kind}, label double, terms binary")
+    got = found.groupBy("id").agg(F.min("label").alias("label"), F.min("terms").alias("terms")).toArrow()
+    order = np.argsort(got["id"].to_numpy(), kind="stable")
+    labels, terms, at = got["label"].to_numpy()[order], np.empty((len(order), _TERMS), np.float32), np.argsort(order)
+    for i, packed in enumerate(got["terms"]):
+        terms[at[i]] = np.frombuffer(packed.as_buffer(), np.float16)
+    del got
+    return NeighbourVote.fit(terms, labels)
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
