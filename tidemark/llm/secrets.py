@@ -26,7 +26,7 @@ BASE_KINDS = {
 LINKED_KINDS = {
     "key": (r"(?<![A-Za-z0-9/+])(?![0-9a-f]{40})[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", ("access",)),
     "user": (r"""(?i:user(?:name|_?id)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", ("assign",)),
-    "endpoint": (r"""https?://[^\s"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b""", ("access", "assign")),
+    "endpoint": (r"""https?://[^\s"'<>]+|(?<![a-z0-9.-])[a-z0-9-]++(?:\.[a-z0-9-]++)++:[0-9]{2,5}\b""", ("access", "assign")),
 }
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
