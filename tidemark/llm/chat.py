@@ -8,7 +8,8 @@ turns of a conversation become one text:
     <|turn|>ROLE<|says|>CONTENT<|end|>
 
 A backslash in a role or text is doubled and ``<|`` is written ``<\\|``, so no text can
-look like a marker, and every text can be read back exactly.
+look like a marker, and every text can be read back exactly. A ``|`` that begins a
+later part gets a backslash too.
 """
 
 from __future__ import annotations
@@ -38,7 +39,10 @@ def text_part(text: Column) -> Column:
 
 def _visit(part: Column, place: Column) -> Column:
     marker = F.concat(F.lit("<|"), escape(part["kind"]), F.lit(":"), place.cast("string"), F.lit("|>"))
-    return F.when(part["kind"].isNull() | (part["kind"] == "text"), escape(F.coalesce(part["text"], F.lit("")))).otherwise(marker)
+    text = escape(F.coalesce(part["text"], F.lit("")))
+    # the part before may end with <
+    safe = F.when((place > 0) & text.startswith("|"), F.concat(F.lit("\\"), text)).otherwise(text)
+    return F.when(part["kind"].isNull() | (part["kind"] == "text"), safe).otherwise(marker)
 
 
 def _tokens(part: Column) -> Column:
