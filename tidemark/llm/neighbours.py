@@ -124,7 +124,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
     product in double precision; ties go to the smaller id. A row is never its
     own neighbour. Rows take no part if their id is null or the vector is null,
     empty, all zero or has a null or non-finite number; vectors of different lengths
-    don't meet. With fewer candidates than ``k`` all are returned.
+    don't meet. With fewer candidates than ``k`` all are returned. Rows that
+    repeat an id ask once, with the smallest of their vectors, but each can be found.
 
     Rows are dealt into blocks of bounded size, and each block of queries meets each block of rows.
     """
@@ -141,7 +142,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
         return part.groupBy("dim", spread).agg(F.collect_list("row").alias(f"{name}_rows"))
 
     stock = dealt(rows, blocks, "block").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    pairs = stock.join(dealt(rows.where("asks"), groups, "group"), ["dim", "group"]).select("block_rows", "group_rows")
+    asking = rows.where("asks").groupBy("row.id").agg(F.min("row").alias("row")).select("row", F.size("row.v").alias("dim"))
+    pairs = stock.join(dealt(asking, groups, "group"), ["dim", "group"]).select("block_rows", "group_rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
