@@ -13,6 +13,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from .arrow import slices
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^>"'])*(?<=/)>"""  # a self-closed drawing is empty
     r"""|<(script|style|template|noscript|iframe|svg|textarea|select|title)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
@@ -39,14 +40,25 @@ _SIZE = 1 << 16
 @dataclass
 class Block:
     text: str
-    context: tuple[str, ...]
+    context: frozenset[str]  # tags, classes and ids of all open elements
+    last: str | None  # the innermost of them
     linked: float
 
 
+@dataclass
+class _Open:
+    """An open element with the names of its own and of all around it; a set is shared where nothing is new."""
+
+    tag: str
+    names: frozenset[str]
+    last: str | None
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """Blocks in page order, white space inside them joined to one space; blank ones are left out."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags = [_Open("", frozenset(), None)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked = 0
 
@@ -54,16 +66,23 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, tuple(n for _, names in open_tags for n in names), min(1.0, linked / len(text))))
+            blocks.append(Block(text, open_tags[-1].names, open_tags[-1].last, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         pieces.append(text)
-        if any(tag == "a" for tag, _ in open_tags):
+        if opened["a"]:
             linked += len(text)
 
+    def close(tag: str) -> None:
+        while opened[tag]:
+            last = open_tags.pop().tag
+            opened[last] -= 1
+            if last == tag:
+                break
+
     at = 0
     for found in _MARKUP.finditer(page):
         if found.start() > at:
@@ -78,18 +97,16 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             end_block()
         if found[2]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
-                    break
+            close(tag)
         elif tag not in _VOID:
             if tag in ("p", "li", "h1", "h2", "h3"):  # these end a paragraph left open
-                for depth in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[depth][0] == "p":
-                        del open_tags[depth:]
-                        break
+                close("p")
             words = [n for m in _ATTRIBUTE.finditer(found[4]) for n in _NAME.findall((m[1] or m[2] or m[3] or "").lower())]
-            open_tags.append((tag, tuple(words) if tag in _INLINE else (f"<{tag}>", *words)))
+            names = words if tag in _INLINE else [f"<{tag}>", *words]
+            around = open_tags[-1]
+            open_tags.append(_Open(tag, around.names if around.names.issuperset(names) else around.names.union(names),
+                                   names[-1] if names else around.last))
+            opened[tag] += 1
     if at < len(page):
         add(page[at:])
     end_block()
@@ -101,7 +118,7 @@ def features(blocks: list[Block]) -> list[np.ndarray]:
     out = []
     for i, b in enumerate(blocks):
         names = {f"in {c}" for c in b.context if c not in ("<html>", "<body>")}
-        names |= {f"last {b.context[-1]}" if b.context else "bare", f"length {(len(b.text) >= 30) + (len(b.text) >= 200)}",
+        names |= {f"last {b.last}" if b.last else "bare", f"length {(len(b.text) >= 30) + (len(b.text) >= 200)}",
                   f"linked {int(3 * b.linked)}", f"end {b.text[-1] in '.!?:;'}", "first" if i == 0 else "later", "always"}
         if b.text[0] in "©®" or "©" in b.text[:40]:
             names.add("rights")
