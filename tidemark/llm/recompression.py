@@ -39,9 +39,9 @@ def window_symbols(words: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
 
     ``at`` says where texts begin. Windows that leave their text get values of no use.
     """
-    # a symbol that occurs nowhere else stands between texts, so none reaches over a border
-    count = len(words) + len(at)
-    border = at + np.arange(len(at))
+    # a symbol that occurs nowhere else stands around each text, so none reaches over a border
+    count = len(words) + len(at) + 1
+    border = np.append(at, len(words)) + np.arange(len(at) + 1)
     inner = np.ones(count, bool)
     inner[border] = False
     symbol = np.empty(count, np.uint64)
@@ -159,17 +159,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Windows are judged on the texts as given. Returns one row per input row: the
     id column, those of ``keep``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one
     space. A text of fewer than ``span`` words loses none; a null text has
-    none. An id names one text: repeated rows keep or lose the same words. A row with a null
-    id is left whole and removes nothing from others.
+    none. Rows that share an id don't cut each other, and each keeps or loses its
+    own words. A row with a null id is left whole and removes nothing from others.
     """
     scratch = Scratch(docs.sparkSession, "recompression")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ids = docs.select(F.col(id_col).alias("id"))
+    repeated = ids.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count()
+    # the id alone tells rows apart, unless some ids repeat
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col)) if repeated else F.col(id_col)
+    order = "id.id" if repeated else "id"
+    texts = docs.where(F.col(id_col).isNotNull()).select(key.alias("id"), F.col(text_col).alias("text"))
     alike = Window.partitionBy("symbol")
-    stretches = scratch.put(_symbols(texts.where("id is not null"), span)
-                            .withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike)})
+    stretches = scratch.put(_symbols(texts, span)
+                            .withColumns({"low": F.min(order).over(alike), "high": F.max(order).over(alike)})
                             .where("low < high").groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("stretches")))
     same = Window.partitionBy("one", "two")
-    repeats = (_windows(texts.join(stretches, "id"), span).withColumn("low", F.min("id").over(same)).where("low < id")
+    repeats = (_windows(texts.join(stretches, "id"), span).withColumn("low", F.min(order).over(same)).where(F.col("low") < F.col(order))
                .groupBy("id").agg(F.collect_list("first").alias("windows")))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
+    rows = docs.select(key.alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
     return _cut(rows.join(scratch.put(repeats), "id", "left"), span).select("row.*", "n_words", "n_removed", "kept")
