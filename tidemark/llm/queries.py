@@ -8,12 +8,15 @@ looked up in the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, fingerprint, neighbours, ngram_join, packing, page_text, quality, recompression, secrets
+from . import (bpe, chat, fingerprint, neighbours, ngram_join, packing, page_text, quality, quality_rules, recompression, secrets,
+               vector_codes, whitening)
+from .stored import sized
 
 #: Documents that score less are taken for junk.
 QUALITY_LIMIT = 0.3
@@ -108,3 +111,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(_table(spark, base_dir, "pages"), page_text.train()).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their 32 strongest whitened components; a deviation beyond 64 bits is null."""
+    white = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of words, signs and repeats in every document, and whether it is kept."""
+    return quality_rules.check_quality(_table(spark, base_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error per vector and per label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, base_dir, "embeddings"), keep=("label",))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(sized(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
