@@ -8,7 +8,7 @@ cluster and gives it to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import ngram_join, packing, quality, recompression, secrets
@@ -41,15 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of 13 and more words that an earlier document has; other texts stay as they are."""
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    cut = recompression.remove_repeats(docs, keep=others)
-    return _with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")), docs.columns)
+    cut = recompression.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), keep=("row",))
+    return _with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace every secret found by a mark."""
     found = secrets.find_secrets(docs.select(F.struct("*").alias("row"), "text"), id_col="row")
-    return _with_text(found.select("row.*", "spans"), secrets.redact(F.col("text"), F.col("spans")), docs.columns)
+    return _with_text(found, secrets.redact(F.col("text"), F.col("spans")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -57,9 +56,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return packing.pack_documents(docs, default_vocabulary(), end_id=1)
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    docs = docs.withColumn("text", text)
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents in the column ``row`` with another text and its length."""
+    rows = rows.select("row", text.alias("new"))
+    new = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in columns])
 
 
 STAGES = [
