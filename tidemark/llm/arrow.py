@@ -32,6 +32,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_rows: int = 1000,
                 rows //= 2
             yield batch.slice(start, rows)
             start += rows
+    pa.default_memory_pool().release_unused()  # the worker may idle from here on, or run another kind of task
 
 
 def _bytes(column: pa.Array, start: int, rows: int) -> int:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .arrow import per_worker, slices
 
 _SPACES = r"\t-\r \x85\xa0  -     　"
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 300_000
 
 
 def _piece_patterns() -> tuple[frozenset, re.Pattern, re.Pattern]:
@@ -53,38 +53,80 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 class _SpacedWords(dict):
     """Ids of what follows a single space, with that space, for the texts of one codec."""
 
-    def __init__(self, model: "BpeCodec"):
+    def __init__(self, model: "PieceCodec"):
         super().__init__()
         self._model = model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > _CACHED_PIECES:
             self.clear()
-        found = self[word] = b"".join(map(self._model.__getitem__, self._model.pieces(" " + word)))
+        pieces = self._model.pieces(" " + word)
+        # a word of one piece is kept here only
+        found = self[word] = (self._model.encode_piece(pieces[0]) if len(pieces) == 1
+                              else b"".join(map(self._model.__getitem__, pieces)))
         return found
 
 
-class BpeCodec(dict):
-    """Encoder and decoder for one byte-level BPE vocabulary file (JSON of the ``tokenizers`` library).
+class PieceCodec(dict):
+    """Encoder for one byte-level BPE vocabulary file (JSON of the ``tokenizers`` library), piece by piece.
 
     As a mapping it holds the encoded ids of pieces seen so far, as
     little-endian 32-bit integers; it is emptied when it grows too large.
+    Subclasses say how a piece is encoded.
     """
 
-    def __init__(self, vocabulary: bytes):
-        import ahocorasick
-
+    def __init__(self, spec: dict):
         super().__init__()
-        spec = json.loads(vocabulary)
-        letters = _byte_letters()
-        tokens = {"".join(chr(letters[c]) for c in word): i for word, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         # longest first, as one special token may begin another
         names = sorted(self.special, key=len, reverse=True)
         self._special_split = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         self._rare_numbers, self._plain, self._full = per_worker("bpe_pieces", _piece_patterns)
         self._words = _SpacedWords(self)
-        self.tokens = tokens
+
+    def encode_piece(self, piece: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > _CACHED_PIECES:
+            self.clear()
+        found = self[piece] = self.encode_piece(piece)
+        return found
+
+    def pieces(self, text: str) -> list[str]:
+        plain = text.isascii() or self._rare_numbers.isdisjoint(text)
+        return (self._plain if plain else self._full).findall(text)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers; special tokens written in it get their ids."""
+        if self._special_split is None or not any(map(text.__contains__, self.special)):
+            return self._encode_plain(text)
+        return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special else self._encode_plain(part)
+                        for part in self._special_split.split(text) if part)
+
+    def _encode_plain(self, text: str) -> bytes:
+        # a space between two other characters always begins a piece, so words can be looked up whole
+        if _LOOSE_SPACE.search(text):
+            return b"".join(map(self.__getitem__, self.pieces(text)))
+        first, *rest = text.split(" ")
+        return b"".join([*map(self.__getitem__, self.pieces(first)), *map(self._words.__getitem__, rest)])
+
+
+def _tokens(spec: dict) -> dict[str, int]:
+    """Ids of all tokens, written with one character per byte."""
+    letters = _byte_letters()
+    return {"".join(chr(letters[c]) for c in word): i for word, i in spec["model"]["vocab"].items()}
+
+
+class BpeCodec(PieceCodec):
+    """Encodes by backtracking over the longest matching tokens, and decodes."""
+
+    def __init__(self, vocabulary: bytes):
+        import ahocorasick
+
+        spec = json.loads(vocabulary)
+        super().__init__(spec)
+        self.tokens = tokens = _tokens(spec)
         size = 1 + max([*tokens.values(), *self.special.values()])
         self._length = [0] * size
         self._shorter = [-1] * size
@@ -147,13 +189,10 @@ class BpeCodec(dict):
             else:
                 right_gone, right = b[0], b[1]
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > _CACHED_PIECES:
-            self.clear()
-        found = self[piece] = np.array(self._encode_piece(piece.encode().decode("latin-1")), "<u4").tobytes()
-        return found
+    def encode_piece(self, piece: str) -> bytes:
+        return np.array(self._backtrack(piece.encode().decode("latin-1")), "<u4").tobytes()
 
-    def _encode_piece(self, word: str) -> list[int]:
+    def _backtrack(self, word: str) -> list[int]:
         if word in self.tokens:
             return [self.tokens[word]]
         end, length, shorter = len(word), self._length, self._shorter
@@ -177,24 +216,6 @@ class BpeCodec(dict):
                 token = shorter[last]
         return out
 
-    def pieces(self, text: str) -> list[str]:
-        plain = text.isascii() or self._rare_numbers.isdisjoint(text)
-        return (self._plain if plain else self._full).findall(text)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers; special tokens written in it get their ids."""
-        if self._special_split is None or not any(map(text.__contains__, self.special)):
-            return self._encode_plain(text)
-        return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special else self._encode_plain(part)
-                        for part in self._special_split.split(text) if part)
-
-    def _encode_plain(self, text: str) -> bytes:
-        # a space between two other characters always begins a piece, so words can be looked up whole
-        if _LOOSE_SPACE.search(text):
-            return b"".join(map(self.__getitem__, self.pieces(text)))
-        first, *rest = text.split(" ")
-        return b"".join([*map(self.__getitem__, self.pieces(first)), *map(self._words.__getitem__, rest)])
-
     def decode(self, ids: np.ndarray, text_at: np.ndarray) -> pa.Array:
         """Texts of many id sequences laid end to end; ``text_at`` says where each begins, and the end."""
         begin = self._offsets[ids]
@@ -205,24 +226,22 @@ class BpeCodec(dict):
         return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])], pa.string())
 
 
-class LibraryCodec(BpeCodec):
-    """The same ids and caches, with pieces not met before encoded by the ``tiktoken`` library, which is faster."""
+class LibraryCodec(PieceCodec):
+    """The same ids with pieces encoded by the ``tiktoken`` library, which is faster and needs less memory."""
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
 
-        super().__init__(vocabulary)
-        ranks = {word.encode("latin-1"): i for word, i in self.tokens.items()}
+        spec = json.loads(vocabulary)
+        super().__init__(spec)
+        ranks = {word.encode("latin-1"): i for word, i in _tokens(spec).items()}
         self._library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > _CACHED_PIECES:
-            self.clear()
-        found = self[piece] = self._library.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
-        return found
+    def encode_piece(self, piece: str) -> bytes:
+        return self._library.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
 
 
-def codec(vocabulary: bytes, kind: type[BpeCodec] = BpeCodec) -> BpeCodec:
+def codec(vocabulary: bytes, kind: type[PieceCodec] = BpeCodec) -> PieceCodec:
     """The worker's codec for a vocabulary, built once per process."""
     return per_worker(f"{kind.__name__}_{zlib.crc32(vocabulary)}_{len(vocabulary)}", lambda: kind(vocabulary))
 

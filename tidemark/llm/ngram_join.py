@@ -65,7 +65,7 @@ def _survey(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = CountSketch()
         id_type = None
-        for batch in slices(batches, "text", max_bytes=2 << 20):
+        for batch in slices(batches, "text", max_bytes=1 << 20):
             id_type = batch.column("id").type
             sets = list(shingle_sets(batch.column("text"), n))
             sketch.add(np.concatenate(sets))
@@ -103,7 +103,7 @@ def _total_counts(parts: DataFrame) -> np.ndarray:
 def _prefixes(docs: DataFrame, n: int, threshold: float, ranks, part: int) -> DataFrame:
     """The prefix shingles of every set that belong to one of ``_PARTS`` parts, with their place in the set's order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", max_bytes=2 << 20):
+        for batch in slices(batches, "text", max_bytes=1 << 20):
             tokens, nodes, sizes = [np.zeros(0, np.uint64)], [], []
             for shingles in shingle_sets(batch.column("text"), n):
                 if size := len(shingles):
@@ -140,7 +140,7 @@ def _shared_prefixes(docs: DataFrame, n: int, threshold: float, ranks, scratch:
 def _full_sets(docs: DataFrame, n: int) -> DataFrame:
     """The shingles of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", max_bytes=2 << 20):
+        for batch in slices(batches, "text", max_bytes=1 << 20):
             sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()),
                                               pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],

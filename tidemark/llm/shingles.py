@@ -45,10 +45,10 @@ class CountSketch:
     """
 
     def __init__(self) -> None:
-        self.counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        self.counts = np.zeros(1 << SKETCH_BITS, np.uint32)  # of one task
 
     def add(self, shingles: np.ndarray) -> None:
-        self.counts += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(self.counts))
+        np.add.at(self.counts, (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
 
     def parts(self) -> Iterator[tuple[int, bytes]]:
         """The table in numbered slices, packed."""
@@ -57,7 +57,7 @@ class CountSketch:
 
     @staticmethod
     def unpack(part: bytes) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(part), np.int64)
+        return np.frombuffer(zlib.decompress(part), np.uint32).astype(np.int64)
 
 
 def rarity(counts: np.ndarray) -> np.ndarray:
