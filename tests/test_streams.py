@@ -1,6 +1,7 @@
 """Streams drained with availableNow equal the batch result, and resume from their checkpoint."""
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.frames import data_dir, diff, rows_of_spark
 from tidemark.jobs import JOBS
+from tidemark.operators.latest import latest_by
 from tidemark.plans import market, retail
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.streams import folder_stream
 from tidemark.sources.tables import RETAIL_MESSAGES, read_table
 from tidemark.streaming import bronze
-from tidemark.streaming.market import append_newer_bars, write_candles
+from tidemark.streaming.market import append_first_copies, append_newer_bars, stored_trades, write_candles
 from tidemark.streaming.runner import check_checkpoint, drain
 
 
@@ -63,14 +66,67 @@ def test_stream_candles_equal_batch_for_closed_minutes(spark):
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
 
-def test_candles_hold_the_trades_of_all_files(spark, tmp_path):
+def _minute_trades(spark, count=5_000):
     at = F.col("id") * 60_000 + 1_700_000_000_000
-    trades = spark.range(5_000).select(
-        F.col("id").cast("string").alias("trade_id"), F.lit("QXV").alias("symbol"), at.alias("trade_time"), F.lit(10.0).alias("price"),
+    return spark.range(count).select(
+        F.col("id").alias("trade_id"), F.lit("QXV").alias("symbol"), at.alias("trade_time"), F.lit(10.0).alias("price"),
         F.lit(1).cast("long").alias("quantity"), F.lit("B").alias("side"), F.timestamp_millis(at).alias("ingest_ts"))
-    trades.repartition(2_100).write.parquet(f"{tmp_path}/trades")
-    candles = spark.read.parquet(write_candles(spark, f"{tmp_path}/trades", trades.schema, str(tmp_path)))
-    assert candles.agg(F.sum("trades")).first()[0] == 4_998  # the last two minutes are still open
+
+
+def test_candles_of_many_files_are_built_in_several_batches(spark, tmp_path):
+    _minute_trades(spark).repartition(2_000).write.parquet(f"{tmp_path}/trades")  # each file spans all of the time
+    trades = spark.read.parquet(f"{tmp_path}/trades")
+    candles = spark.read.parquet(write_candles(trades, str(tmp_path), rows_per_range=1_000))
+    assert candles.agg(F.sum("trades"), F.count("time")).first() == (4_998, 4_998)  # the last two minutes are still open
+    assert len(os.listdir(f"{tmp_path}/staged")) >= 5
+    batches = [b for b in os.listdir(f"{tmp_path}/checkpoint/commits") if b.isdigit()]
+    assert len(batches) >= 5
+
+
+def test_batches_look_for_copies_only_in_near_hours(spark, tmp_path):
+    table = str(tmp_path / "trades")
+    append = append_first_copies(table)
+    trades = _minute_trades(spark, 600)  # ten hours
+    later = (F.col("ingest_ts") + F.expr("interval 5 minutes")).alias("ingest_ts")
+    again = trades.where("trade_id >= 290").select(*[c for c in trades.columns if c != "ingest_ts"], later)
+    append(trades.where("trade_id < 300"), 0)
+    append(again, 1)
+    append(again, 1)
+    got = stored_trades(spark, table)
+    assert got.count() == got.select("trade_id").distinct().count() == 600
+    first = 1_700_000_000_000 // 3_600_000
+    near = stored_trades(spark, table, first, first + 1)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*arrival_hour", plan)
+
+
+def test_of_copies_at_one_instant_the_priced_one_counts(spark, tmp_path):
+    trade = _minute_trades(spark, 1)
+    append_first_copies(f"{tmp_path}/trades")(trade.withColumn("price", F.lit(None).cast("double")).unionByName(trade), 0)
+    assert [r.price for r in stored_trades(spark, f"{tmp_path}/trades").collect()] == [10.0]
+
+
+def _newest(rows):
+    return latest_by(rows, ["k"], ["v"], payload=["v"])
+
+
+def test_keyed_table_rewrites_touched_buckets_only(spark, tmp_path):
+    schema = "k string, v long"
+    table = KeyedTable(spark, str(tmp_path), ["k"], schema, buckets=8)
+    assert table.read().count() == 0 and table.last_batch() == -1
+    rows = spark.range(200).select(F.concat(F.lit("k"), "id").alias("k"), F.lit(5).cast("long").alias("v"))
+    assert table.merge(rows, 0, _newest) == 8
+    assert table.merge(rows.limit(0), 1, _newest) == 0
+    before = {f for f in table.read().inputFiles()}
+    change = spark.createDataFrame([("k7", 9), ("k7", 8)], schema)
+    assert table.merge(change, 2, _newest) == 1
+    after = {f for f in table.read().inputFiles()}
+    assert len(before - after) == len(after - before) == 1
+    assert table.merge(spark.createDataFrame([("k7", 1), ("k8", 99)], schema), 2, _newest) == 0  # a replay changes nothing
+    reopened = KeyedTable(spark, str(tmp_path), ["k"], schema, buckets=3)  # the table keeps its own number
+    assert reopened.merge(spark.createDataFrame([("k7", 6), ("new", 1)], schema), 3, _newest) in (1, 2)
+    got = {r.k: r.v for r in reopened.read().collect()}
+    assert len(got) == 201 and got["k7"] == 9 and got["new"] == 1 and got["k8"] == 5
 
 
 def test_latest_tick_table_equals_batch(spark):

@@ -11,14 +11,17 @@ from ..functions.columns import clean_symbol, epoch_ms
 from ..operators.latest import earliest_by, latest_by
 from ..plans.market import normalize_bars
 from ..session import run_folder
+from ..sources.keyed import KeyedTable
 from ..sources.streams import folder_stream, table_stream
-from ..sources.versions import VersionedTable
+from ..sources.tables import SCHEMAS
 from .runner import drain, path_exists
 
 CANDLE_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "trades"]
 TRADE_COLUMNS = ["trade_id", "symbol", "trade_time", "price", "quantity", "side", "ingest_ts"]
 LIVE_BAR_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "ingest_ts"]
 STALE_SECONDS = 300
+TICKS = "symbol string, trade_id long, price double, quantity long, side string, trade_time long"
+HOUR_MS = 3_600_000
 
 
 def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
@@ -28,7 +31,7 @@ def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
     """
     t = trades.withColumn("trade_time", epoch_ms("trade_time")).withColumn("ev", F.timestamp_millis("trade_time"))
     t = t.withWatermark("ev", delay)
-    t = t.filter(F.col("price").isNotNull() & (F.col("price") > 0)).withColumn("symbol", clean_symbol("symbol"))
+    t = t.filter(F.col("trade_id").isNotNull() & (F.col("price") > 0)).withColumn("symbol", clean_symbol("symbol"))
     g = t.groupBy("symbol", F.window("ev", "1 minute").alias("w")).agg(
         F.min(F.struct("trade_time", "trade_id", "price")).getField("price").alias("open"),
         F.max("price").alias("high"), F.min("price").alias("low"),
@@ -38,13 +41,35 @@ def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
                     "volume", "trades")
 
 
-def append_first_copies(table: str):
-    """foreachBatch function: of each trade_id the earliest copy of the batch, unless the table has the trade."""
+def stored_trades(spark: SparkSession, table: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Trades of a de-duplicated table, or only those that arrived in the hours from ``first`` to ``last``."""
+    stored = spark.read.schema(T.StructType([*SCHEMAS["trades"], T.StructField("arrival_hour", T.LongType())])).parquet(table)
+    if first is not None:
+        stored = stored.filter(F.col("arrival_hour").between(first, last))
+    return stored.select(*TRADE_COLUMNS)
+
+
+def append_first_copies(table: str, delay_minutes: int = 10):
+    """foreachBatch function: of each trade_id the earliest copy of the batch, unless the table has the trade.
+
+    The table is partitioned by hour of arrival. Copies of a trade arrive at most
+    ``delay_minutes`` apart, so a batch looks for earlier ones only in the hours
+    that its own arrivals and that delay reach.
+    """
+    hour = F.floor(F.unix_millis("ingest_ts") / HOUR_MS)
+
     def append(batch: DataFrame, epoch_id: int) -> None:
-        first = earliest_by(batch.select(*TRADE_COLUMNS), ["trade_id"], ["ingest_ts"], payload=TRADE_COLUMNS[1:])
-        if path_exists(batch.sparkSession, table):
-            first = first.join(batch.sparkSession.read.schema(batch.select("trade_id").schema).parquet(table), "trade_id", "left_anti")
-        first.write.mode("append").parquet(table)
+        spark = batch.sparkSession
+        # among copies that arrive at one instant, one with a price wins
+        first = earliest_by(batch.select(*TRADE_COLUMNS), ["trade_id"], ["ingest_ts", F.col("price").isNull()], payload=TRADE_COLUMNS[1:])
+        if path_exists(spark, table):
+            low, high = batch.agg(F.min(F.unix_millis("ingest_ts")), F.max(F.unix_millis("ingest_ts"))).first()
+            if low is None:
+                return
+            reach = delay_minutes * 60_000
+            near = stored_trades(spark, table, (low - reach) // HOUR_MS, (high + reach) // HOUR_MS)
+            first = first.join(near.select("trade_id"), "trade_id", "left_anti")
+        first.withColumn("arrival_hour", hour).hint("rebalance", "arrival_hour").write.mode("append").partitionBy("arrival_hour").parquet(table)
     return append
 
 
@@ -55,13 +80,36 @@ def dedup_trades(trades: DataFrame, root: str) -> str:
     return f"{root}/trades"
 
 
-def write_candles(spark: SparkSession, trades: str, schema: T.StructType, root: str) -> str:
-    """Run the candle stream over a table that holds each trade once until it is drained; return the path of the candles.
+def stage_by_time(trades: DataFrame, path: str, rows_per_range: int) -> list[int]:
+    """Write trades in ranges of whole hours of trade time, ``range=<n>``; return the numbers in order of time.
 
-    Each file of the table can span all of its time, so all files are read in one
-    batch: the watermark of a first batch would drop the trades of the next.
+    Hours are joined until a range has ``rows_per_range`` rows. Their list is
+    bounded by the calendar, so it can be dealt out on the driver.
+    """
+    spark = trades.sparkSession
+    hour = F.floor(epoch_ms("trade_time") / HOUR_MS)
+    ranges, rows = [], rows_per_range
+    for r in trades.groupBy(hour.alias("hour")).count().orderBy("hour").collect():
+        number, rows = (len({n for _, n in ranges}), 0) if rows >= rows_per_range else (ranges[-1][1], rows)
+        ranges.append((r.hour, number))
+        rows += r["count"]
+    of_hour = F.broadcast(spark.createDataFrame(ranges, "hour long, range int"))
+    (trades.withColumn("hour", hour).join(of_hour, "hour").drop("hour").hint("rebalance", "range")
+     .write.partitionBy("range").parquet(path))
+    return sorted({n for _, n in ranges})
+
+
+def write_candles(trades: DataFrame, root: str, rows_per_range: int = 200_000_000) -> str:
+    """Build closed candles from trades that each occur once, read as a stream in order of time; return their path.
+
+    Files of a stored table can span much of its time, and the watermark of a
+    first batch would drop the trades of the next. So the trades are staged by
+    time, and one stream, resumed from its checkpoint, takes range after range.
+    Between two ranges its state holds the open minutes only.
     """
-    drain(_to_table(candle_stream(folder_stream(spark, trades, schema, max_files_per_trigger=None)), root))
+    for n in stage_by_time(trades, f"{root}/staged", rows_per_range):
+        staged = folder_stream(trades.sparkSession, f"{root}/staged/range={n}", trades.schema, max_files_per_trigger=None)
+        drain(_to_table(candle_stream(staged), root))
     return f"{root}/table"
 
 
@@ -73,22 +121,11 @@ def fresh_trades(trades: DataFrame, stale_seconds: int = STALE_SECONDS) -> DataF
     return t.filter(F.col("price").isNotNull() & (F.col("price") > 0) & (age <= stale_seconds * 1000))
 
 
-def latest_tick_upsert(table: VersionedTable):
-    """foreachBatch function keeping one row per symbol: the highest (trade_time, trade_id).
-
-    Each batch reads the newest committed version below its own id and writes
-    a new version folder, so it never overwrites what it reads and a replayed
-    batch re-creates the same version.
-    """
+def latest_tick_upsert(table: KeyedTable):
+    """foreachBatch function keeping one row per symbol: the highest (trade_time, trade_id)."""
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        fresh = latest_by(fresh_trades(batch), ["symbol"], ["trade_time", "trade_id"],
-                          payload=["trade_id", "price", "quantity", "side", "trade_time"])
-        base = table.latest_version(below=epoch_id)
-        merged = fresh if base is None else table.read(base).unionByName(fresh)
-        latest = latest_by(merged, ["symbol"], ["trade_time", "trade_id"],
-                           payload=["trade_id", "price", "quantity", "side", "trade_time"])
-        table.commit(latest, version=epoch_id, operation="upsert")
-        table.expire("9999-12-31 00:00:00", keep_last=2)
+        table.merge(fresh_trades(batch), epoch_id,
+                    lambda rows: latest_by(rows, ["symbol"], ["trade_time", "trade_id"], payload=["trade_id", "price", "quantity", "side", "trade_time"]))
     return upsert
 
 
@@ -121,18 +158,18 @@ def _to_table(stream: DataFrame, root: str, mode: str = "append"):
 
 def stream_trade_candles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "trade_candles")
-    source = table_stream(spark, base_dir, "trades")
-    return spark.read.parquet(write_candles(spark, dedup_trades(source, root), source.schema, root)).select(*CANDLE_COLUMNS)
+    trades = stored_trades(spark, dedup_trades(table_stream(spark, base_dir, "trades"), root))
+    return spark.read.parquet(write_candles(trades, root)).select(*CANDLE_COLUMNS)
 
 
 def stream_trade_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "trade_dedup")
-    return spark.read.parquet(dedup_trades(table_stream(spark, base_dir, "trades"), root)).select(*TRADE_COLUMNS)
+    return stored_trades(spark, dedup_trades(table_stream(spark, base_dir, "trades"), root))
 
 
 def stream_latest_tick_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "latest_tick")
-    table = VersionedTable(spark, f"{root}/table")
+    table = KeyedTable(spark, f"{root}/table", ["symbol"], TICKS, buckets=16)
     q = (table_stream(spark, base_dir, "trades").writeStream.foreachBatch(latest_tick_upsert(table))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     drain(q)

@@ -9,11 +9,12 @@ from ..functions.columns import ms_to_ts
 from ..operators.latest import latest_by
 from ..plans import retail
 from ..session import run_folder
+from ..sources.keyed import KeyedTable
 from ..sources.streams import table_stream
-from ..sources.versions import VersionedTable
 from .runner import drain
 
 STATE = ["ts_ms", "partition", "offset", "deleted", "email", "country", "created_us"]
+USERS = "user_id string, ts_ms long, partition int, offset long, deleted boolean, email string, country string, created_us long"
 
 
 def user_changes(batch: DataFrame) -> DataFrame:
@@ -23,19 +24,20 @@ def user_changes(batch: DataFrame) -> DataFrame:
                      F.col("created_at").try_cast("bigint").alias("created_us")).filter(F.col("user_id").isNotNull())
 
 
-def user_upsert(table: VersionedTable):
+def user_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(spark, root, ["user_id"], USERS, buckets)
+
+
+def user_upsert(table: KeyedTable):
     """foreachBatch function: newest change per user wins across all batches.
 
     Deletes are kept as tombstones in the state table so that an older change
-    arriving in a later batch cannot bring a deleted user back.
+    arriving in a later batch cannot bring a deleted user back. Only the
+    buckets of users in the batch are read and rewritten.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        fresh = user_changes(batch.dropDuplicates(retail.MESSAGE_ID))
-        base = table.latest_version(below=epoch_id)
-        merged = fresh if base is None else table.read(base).unionByName(fresh)
-        state = latest_by(merged, ["user_id"], ["ts_ms", "partition", "offset"], payload=STATE)
-        table.commit(state, version=epoch_id, operation="upsert")
-        table.expire("9999-12-31 00:00:00", keep_last=2)
+        table.merge(user_changes(batch), epoch_id,
+                    lambda rows: latest_by(rows, ["user_id"], ["ts_ms", "partition", "offset"], payload=STATE))
     return upsert
 
 
@@ -47,7 +49,7 @@ def current_view(state: DataFrame) -> DataFrame:
 
 def customer_current_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "customer_current")
-    table = VersionedTable(spark, f"{root}/table")
+    table = user_table(spark, f"{root}/table")
     raw = table_stream(spark, base_dir, "retail_messages").filter(F.col("topic") == "cdc.shop.users")
     q = (raw.writeStream.foreachBatch(user_upsert(table)).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
