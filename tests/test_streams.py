@@ -14,9 +14,9 @@ from tidemark.operators.latest import latest_by
 from tidemark.plans import market, retail
 from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.streams import folder_stream
-from tidemark.sources.tables import RETAIL_MESSAGES, read_table
+from tidemark.sources.tables import BARS, RETAIL_MESSAGES, read_table
 from tidemark.streaming import bronze
-from tidemark.streaming.market import append_first_copies, append_newer_bars, stored_trades, write_candles
+from tidemark.streaming.market import append_first_copies, stored_trades, write_candles, write_newer_bars
 from tidemark.streaming.runner import check_checkpoint, drain
 
 
@@ -167,16 +167,21 @@ def test_late_messages_are_kept_once(spark):
     assert not diff(rows_of_spark(bronze.read_bronze(spark, f"{work}/table")), rows_of_spark(want))
 
 
-def test_all_rising_bars_pass_and_older_ones_do_not(spark, tmp_path):
-    table = str(tmp_path / "bars")
+def test_rising_bars_pass_once_also_after_a_restart(spark, tmp_path):
     minute = F.col("id") * 60_000 + 1_700_000_000_000
     bars = spark.range(25_000).select(
         F.lit("qxv ").alias("symbol"), minute.alias("time"), *[F.lit(10_000.0).alias(c) for c in ("open", "high", "low", "close")],
         F.lit(1).cast("long").alias("volume"), F.lit("1").alias("resolution"), F.lit("feed_b").alias("source"),
-        F.timestamp_millis(minute).alias("ingest_ts")).orderBy(F.rand(3))
-    append = append_newer_bars(table)
-    append(bars, 0)
-    assert spark.read.parquet(table).count() == 25_000
-    append(bars.withColumn("ingest_ts", F.current_timestamp()), 1)
-    got = spark.read.parquet(table)
-    assert got.count() == 25_000 and got.select("symbol", "close").distinct().collect() == [("QXV", 10.0)]
+        F.timestamp_millis(minute).alias("ingest_ts"))
+    late = bars.where("id % 100 = 0").withColumn("ingest_ts", F.current_timestamp())
+
+    def land(rows):
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+        source = folder_stream(spark, f"{tmp_path}/landing", BARS, max_files_per_trigger=None)
+        return spark.read.parquet(write_newer_bars(source, str(tmp_path)))
+
+    assert land(bars.where("id < 20000").orderBy(F.rand(3))).count() == 20_000
+    got = land(late.unionByName(bars.where("id >= 20000")))  # of the late ones, those up to the last bar before are old
+    assert got.count() == got.select("time").distinct().count() == 25_000
+    assert land(late).count() == 25_000
+    assert got.select("symbol", "close").distinct().collect() == [("QXV", 10.0)]

@@ -3,9 +3,12 @@ monotonic bar filter."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.columns import clean_symbol, epoch_ms
 from ..operators.latest import earliest_by, latest_by
@@ -22,6 +25,8 @@ LIVE_BAR_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume",
 STALE_SECONDS = 300
 TICKS = "symbol string, trade_id long, price double, quantity long, side string, trade_time long"
 HOUR_MS = 3_600_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def candle_stream(trades: DataFrame, delay: str = "1 minute") -> DataFrame:
@@ -129,24 +134,47 @@ def latest_tick_upsert(table: KeyedTable):
     return upsert
 
 
-def append_newer_bars(table: str):
-    """foreachBatch function passing a one-minute bar only if it is newer than all its symbol had before it.
+class RisingTimes(StatefulProcessor):
+    """Passes a symbol's row only if its time is above all that came before it; the highest time is kept as state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._last = handle.getValueState("last", "time long")
+
+    def handleInputRows(self, key, rows: Iterator, timerValues) -> Iterator:
+        import pandas as pd
+
+        # rows of one batch count in order of arrival, which the shuffle by symbol has mixed up
+        bars = pd.concat(rows).sort_values(["ingest_ts", "time"], kind="stable")
+        last = self._last.get()[0] if self._last.exists() else 0
+        before = bars["time"].cummax().shift(fill_value=0).clip(lower=last)
+        self._last.update((max(last, int(bars["time"].max())),))
+        yield bars[bars["time"] > before]
+
+    def close(self) -> None:
+        pass
+
 
-    Inside a batch bars count in order of arrival; before it, the last bar stored.
+def newer_bars(bars: DataFrame) -> DataFrame:
+    """One-minute bars of a stream that are newer than all that their symbol had before.
+
+    A symbol has one bar a minute, so its rows of a batch are few. The state is
+    one number per symbol.
     """
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        bars = normalize_bars(batch.filter(F.col("resolution") == "1")).select(*LIVE_BAR_COLUMNS)
-        before = Window.partitionBy("symbol").orderBy("ingest_ts", "time").rowsBetween(Window.unboundedPreceding, -1)
-        bars = bars.withColumn("seen", F.max("time").over(before))
-        if path_exists(spark, table):
-            stored = spark.read.schema(bars.select(*LIVE_BAR_COLUMNS).schema).parquet(table)
-            bars = bars.join(stored.groupBy("symbol").agg(F.max("time").alias("last")), "symbol", "left")
-        else:
-            bars = bars.withColumn("last", F.lit(None).cast("long"))
-        newer = F.col("time") > F.coalesce(F.greatest("seen", "last"), F.lit(0))
-        bars.filter(newer).select(*LIVE_BAR_COLUMNS).write.mode("append").parquet(table)
-    return append
+    rows = normalize_bars(bars.filter(F.col("resolution") == "1")).select(*LIVE_BAR_COLUMNS)
+    return rows.groupBy("symbol").transformWithStateInPandas(RisingTimes(), rows.schema, "Append", "None")
+
+
+def write_newer_bars(bars: DataFrame, root: str) -> str:
+    """Append the newer bars of a stream to a table until the stream is drained; return the path of the table."""
+    spark = bars.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a stream keeps the kind of store that it is started with
+    try:
+        query = _to_table(newer_bars(bars), root)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    drain(query)
+    return f"{root}/table"
 
 
 # --------------------------------------------------------------------------- job entry points
@@ -179,6 +207,4 @@ def stream_latest_tick_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_monotonic_bars_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "monotonic_bars")
-    drain(table_stream(spark, base_dir, "bars").writeStream.foreachBatch(append_newer_bars(f"{root}/table"))
-          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.parquet(write_newer_bars(table_stream(spark, base_dir, "bars"), root)).select(*LIVE_BAR_COLUMNS)
