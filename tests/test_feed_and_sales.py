@@ -34,6 +34,17 @@ def test_trades_read_both_names_and_all_time_forms(spark):
                    2: (7, " abc", 1733108400123, 0.0, 100, None, True), 3: (None, " abc", 5000, 12.5, 100, "B", False)}
 
 
+def test_latest_expected_price_by_time_not_by_arrival(spark):
+    base = {"T": "e", "Symbol": " abc", "MarketId": "M", "close_price": 9, "ClosePrice": 8, "ExpectedTradePrice": "10.5"}
+    history = feed.expected_prices(feed_rows(
+        spark, {**base, "TransactTime": 1733108402, "BoardId": "G1", "expected_trade_quantity": 300},
+        {**base, "TransactTime": 1733108401, "BoardId": "G4"}, {**base, "TransactTime": 1733108402, "BoardId": "G4", "close_price": 0},
+        {**base, "Symbol": None, "TransactTime": 1733108409}, base, {**base, "T": "t", "TransactTime": 1733108409}))
+    assert history.filter("sound").count() == 3 and history.count() == 5
+    (r,) = feed.latest_expected_prices(history.filter("sound")).collect()
+    assert tuple(r)[:6] == ("ABC", "M", "G4", 8.0, 10.5, 0) and r.expected_at == dt.datetime(2024, 12, 2, 3, 0, 2)
+
+
 def test_quotes_keep_levels_in_order_and_reject_rows_without_symbol(spark, tmp_path):
     rows = feed.quotes(feed_rows(
         spark, {"T": "q", "Symbol": "A", "MarketId": "M", "market_id": "", "Bid": [{"Price": 2, "qtty": 5}, {"price": None, "Qtty": "6"}],

@@ -185,3 +185,11 @@ def test_rising_bars_pass_once_also_after_a_restart(spark, tmp_path):
     assert got.count() == got.select("time").distinct().count() == 25_000
     assert land(late).count() == 25_000
     assert got.select("symbol", "close").distinct().collect() == [("QXV", 10.0)]
+
+
+def test_every_batch_is_logged(spark):
+    got = JOBS["stream_batch_log"](spark, data_dir("sf0.001"))
+    rows = {r.stream: r for r in got.groupBy("stream").agg(F.sum("input_rows").alias("rows"), F.count("duration_ms").alias("n")).collect()}
+    assert rows["bronze_retail"].rows == read_table(spark, data_dir("sf0.001"), "retail_messages").count()
+    assert rows["trade_candles"].rows == read_table(spark, data_dir("sf0.001"), "trades").count()
+    assert got.count() == got.select("run_id", "batch_id").distinct().count()

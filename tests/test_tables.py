@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import data_dir
-from tidemark.plans import market, star, tables
-from tidemark.sources.sinks import insert_new
+from tidemark.plans import market, retail, star, tables
+from tidemark.sources.sinks import clustered, insert_new
 from tidemark.sources.tables import read_table
 from tidemark.sources.versions import VersionedTable
 
@@ -127,3 +127,49 @@ def test_compaction_keeps_one_row_per_key_in_few_files(spark):
         assert reports[name]["rows_after"] == out.count()
         assert out.count() == out.select(*key).distinct().count()
         assert out.count() == spark.read.parquet(src).select(*key).distinct().count()
+
+
+def test_good_and_rejected_rows_are_written_in_one_pass(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "retail_messages")
+    dead = retail.store_messages(raw, f"{tmp_path}/messages")
+    good = spark.read.parquet(f"{tmp_path}/messages/part=good")
+    assert good.filter("reason is not null").count() == 0 and dead.filter("reason is null").count() == 0
+    assert good.count() + dead.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count()
+    verdicts = retail.store_events(raw, f"{tmp_path}/events")
+    quarantine = spark.read.parquet(f"{tmp_path}/events/part=rejected")
+    assert quarantine.count() == verdicts.filter("quarantined").count() > 0
+    assert quarantine.filter("size(reasons) = 0 or payload is null").count() == 0
+
+
+def test_bars_are_appended_once_and_without_reading_history(spark, tmp_path):
+    bars = read_table(spark, data_dir("sf0.001"), "bars")
+    log = tables.BarLog(spark, str(tmp_path))
+    first = tables.append_new_bars(bars, log, "2024-12-30 12:00:00")
+    assert first.count() > 0
+    again = tables.append_new_bars(bars, tables.BarLog(spark, str(tmp_path)), "2024-12-30 12:00:00")
+    assert again.count() == 0 and log.read().count() == first.count()
+    newer = bars.limit(1).withColumns({"time": F.lit(1_800_000_000_000), "ingest_ts": F.to_timestamp(F.lit("2025-02-01"))})
+    no_history = newer.unionByName(newer)  # the stored marks are enough
+    assert tables.append_new_bars(no_history, log).count() == 1
+    assert log.read().count() == first.count() + 1
+
+
+def test_a_symbol_with_most_rows_spans_many_sorted_files(spark, tmp_path):
+    rows = spark.range(80_000).select(F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("S"), F.col("id") % 50)).alias("symbol"),
+                                      F.hash("id").alias("time"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clustered(rows, "symbol", ["time"]).write.parquet(f"{tmp_path}/bars")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot = spark.read.parquet(f"{tmp_path}/bars").where("symbol = 'HOT'").groupBy(F.input_file_name().alias("file")).agg(F.min("time"), F.max("time"))
+    spans = sorted((r[1], r[2]) for r in hot.collect())
+    assert len(spans) >= 4 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_market_totals_have_one_row_without_data(spark):
+    gold = spark.createDataFrame([], "symbol string, trade_date date, change_pct double, volume long")
+    (breadth,) = market.market_breadth(gold, "2024-12-30").collect()
+    assert tuple(breadth) == (date(2024, 12, 30), 0, 0, 0, 0)
+    (summary,) = market.market_summary(gold, "2024-12-30").collect()
+    assert tuple(summary) == (date(2024, 12, 30), 0.0, 0, 0, 0, 0)

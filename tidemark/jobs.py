@@ -7,6 +7,7 @@ Used by the command line (``python -m tidemark``) and by the test suite.
 from __future__ import annotations
 
 from .plans import feed, indicators, logs, market, metrics, news, retail, sales, schemas, star, tables
+from .streaming import batch_log
 from .streaming import bronze as bronze_streams
 from .streaming import market as market_streams
 from .streaming import retail as retail_streams
@@ -36,12 +37,13 @@ JOBS = {
     "segment_value_update": retail.segment_value_update_job,
     # market
     "bars_clean_backfill": market.bars_clean_backfill_job,
-    "bars_incremental_append": market.bars_incremental_append_job,
+    "bars_incremental_append": tables.bars_incremental_append_job,
     "candles_resample": market.candles_resample_job,
     "daily_bar_gaps": market.daily_bar_gaps_job,
     "feed_trades_normalise": feed.feed_trades_normalise_job,
     "feed_quotes_normalise": feed.feed_quotes_normalise_job,
     "market_index_daily": feed.market_index_daily_job,
+    "expected_price_latest": feed.expected_price_latest_job,
     "minute_bar_dedup_rebuild": market.minute_bar_dedup_rebuild_job,
     "bar_table_compaction": market.bar_table_compaction_job,
     "compaction_reconcile": market.compaction_reconcile_job,
@@ -126,6 +128,7 @@ JOBS = {
     "stream_trade_dedup": market_streams.stream_trade_dedup_job,
     "stream_monotonic_bars": market_streams.stream_monotonic_bars_job,
     "customer_current_upsert": retail_streams.customer_current_upsert_job,
+    "stream_batch_log": batch_log.stream_batch_log_job,
     # silver build and table maintenance
     "silver_star_build": star.silver_star_build_job,
     "key_uniqueness_report": star.key_uniqueness_report_job,

@@ -14,7 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import epoch_ms, local_date, ms_to_ts
+from ..functions.columns import clean_symbol, epoch_ms, local_date, ms_to_ts
+from ..operators.latest import latest_by
 from ..session import materialize, run_folder
 from ..sources import wire
 from ..sources.sinks import append
@@ -113,6 +114,26 @@ def quotes(feed: DataFrame) -> DataFrame:
     return rows.withColumn("sound", F.coalesce(F.col("symbol") != "", F.lit(False)))
 
 
+def expected_prices(feed: DataFrame) -> DataFrame:
+    """Every expected auction price; ``sound`` is false without symbol or time."""
+    rows = messages(feed, "e").select(
+        "message_id", clean_symbol(_text(field("Symbol"))).alias("symbol"),
+        _text(field("MarketId", snake_first=True)).alias("market_id"),
+        _text(field("BoardId", snake_first=True)).alias("board_id"),
+        F.coalesce(_real(field("ClosePrice", snake_first=True)), F.lit(0.0)).alias("close_price"),
+        F.coalesce(_real(field("ExpectedTradePrice", snake_first=True)), F.lit(0.0)).alias("expected_price"),
+        F.coalesce(_whole(field("ExpectedTradeQuantity", snake_first=True)), F.lit(0)).cast("bigint").alias("expected_quantity"),
+        time_ms(field("TransactTime")).alias("ms"))
+    sound = (F.col("symbol") != "") & (F.col("ms") != 0)
+    return rows.withColumns({"sound": F.coalesce(sound, F.lit(False)), "expected_at": ms_to_ts("ms")})
+
+
+def latest_expected_prices(history: DataFrame) -> DataFrame:
+    """Of each symbol the message of the latest time, whatever its board and its order of arrival."""
+    columns = ["market_id", "board_id", "close_price", "expected_price", "expected_quantity", "expected_at"]
+    return latest_by(history, ["symbol"], ["ms", "message_id"], payload=columns)
+
+
 def index_daily(feed: DataFrame) -> DataFrame:
     """Open, high, low, close, change, volume and breadth of each market index and local day.
 
@@ -156,5 +177,11 @@ def feed_quotes_normalise_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store(quotes(Catalog(spark, base_dir).feed_messages), QUOTES.names, run_folder(spark, "feed_quotes"))
 
 
+def expected_price_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    prices = expected_prices(Catalog(spark, base_dir).feed_messages)
+    layout = ["message_id", "symbol", "market_id", "board_id", "close_price", "expected_price", "expected_quantity", "expected_at"]
+    return latest_expected_prices(store(prices, layout, run_folder(spark, "expected_prices")))
+
+
 def market_index_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return index_daily(Catalog(spark, base_dir).feed_messages)

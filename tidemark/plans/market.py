@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (clean_symbol, epoch_ms, floor_ms, is_valid_symbol, local_date,
@@ -78,17 +78,6 @@ def minute_bars(bars: DataFrame) -> DataFrame:
     return clean_bars(bars).filter(F.col("resolution") == "1")
 
 
-def incremental_bars(bars: DataFrame, cutoff: str = "2025-01-02 12:00:00") -> DataFrame:
-    """Rows fetched at or after ``cutoff`` that lie above the stored high-water mark."""
-    b = normalize_bars(bars).dropDuplicates()
-    cut = F.to_timestamp(F.lit(cutoff))
-    stored = b.filter(F.col("ingest_ts") < cut)
-    hwm = stored.groupBy("symbol", "resolution").agg(F.max("time").alias("__hwm"))
-    fresh = b.filter(F.col("ingest_ts") >= cut).join(hwm, ["symbol", "resolution"], "left")
-    return (fresh.filter(F.col("__hwm").isNull() | (F.col("time") > F.col("__hwm")))
-            .select(*BAR_COLUMNS))
-
-
 def daily_bar_gaps(bars: DataFrame) -> DataFrame:
     """Unbroken runs of trading days on which a symbol has no daily bar, after its first one.
 
@@ -312,22 +301,27 @@ def sector_summary(gold: DataFrame, date: str | None = None) -> DataFrame:
         F.count_if(p == 0).alias("unchanged"))
 
 
+def _day(date: str | None) -> Column:
+    """Aggregate: the day of the rows, or the day asked for if it has none."""
+    return F.coalesce(F.max("trade_date"), F.to_date(F.lit(date))).alias("trade_date")
+
+
 def market_breadth(gold: DataFrame, date: str | None = None, eps: float = 0.01) -> DataFrame:
-    g = on_date(gold, date).filter(F.col("change_pct").isNotNull())
+    """One row, also for a day without data."""
     p = F.col("change_pct")
-    out = g.groupBy("trade_date").agg(
-        F.count_if(p > eps).alias("advancers"), F.count_if(p < -eps).alias("decliners"),
+    out = on_date(gold, date).agg(
+        _day(date), F.count_if(p > eps).alias("advancers"), F.count_if(p < -eps).alias("decliners"),
         F.count_if((p <= eps) & (p >= -eps)).alias("unchanged"))
     return out.withColumn("total", F.col("advancers") + F.col("decliners") + F.col("unchanged"))
 
 
 def market_summary(gold: DataFrame, date: str | None = None) -> DataFrame:
-    g = on_date(gold, date).filter(F.col("change_pct").isNotNull() & F.col("volume").isNotNull())
-    p = F.col("change_pct")
-    out = g.groupBy("trade_date").agg(
-        F.sum(p * F.col("volume")).alias("__pv"), F.sum("volume").alias("total_volume"),
-        F.count_if(p > 0.1).alias("up"), F.count_if(p < -0.1).alias("down"),
-        F.count_if((p <= 0.1) & (p >= -0.1)).alias("flat"))
+    """One row, also for a day without data."""
+    p, volume = F.col("change_pct"), F.when(F.col("change_pct").isNotNull(), F.col("volume"))
+    out = on_date(gold, date).agg(
+        _day(date), F.sum(p * volume).alias("__pv"), F.coalesce(F.sum(volume), F.lit(0)).alias("total_volume"),
+        F.count_if((p > 0.1) & volume.isNotNull()).alias("up"), F.count_if((p < -0.1) & volume.isNotNull()).alias("down"),
+        F.count_if((p <= 0.1) & (p >= -0.1) & volume.isNotNull()).alias("flat"))
     wc = F.when(F.col("total_volume") == 0, F.lit(0.0)).otherwise(F.col("__pv") / F.col("total_volume"))
     return out.select("trade_date", wc.alias("weighted_change_pct"), "total_volume", "up", "down", "flat")
 
@@ -641,10 +635,6 @@ def bars_clean_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_bars(Catalog(spark, base_dir).bars)
 
 
-def bars_incremental_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incremental_bars(Catalog(spark, base_dir).bars)
-
-
 def daily_bar_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_bar_gaps(Catalog(spark, base_dir).bars)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.candles import TIMEFRAMES, resample_all
 from ..session import run_folder
+from ..sources.keyed import KeyedTable
 from ..sources.sinks import append, clustered, compact, overwrite_partitions, write_snapshot
 from ..sources.tables import Catalog
 from ..sources.versions import VersionedTable
@@ -22,6 +23,59 @@ def append_clean_bars(bars: DataFrame, root: str) -> dict:
     return {"rows": rows, "bad_time_rows": int(bad.get.get("bad_time", 0))}
 
 
+class BarLog:
+    """Bars stored in appends, with the newest bar time of every symbol and resolution beside them.
+
+    The marks are a small table of their own, so an append reads no stored bars.
+    They are written last and number the appends: one that was cut short before
+    that is done again under its number, and readers don't see it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._bars = VersionedTable(spark, f"{root}/bars")
+        self._marks = KeyedTable(spark, f"{root}/marks", ["symbol", "resolution"], "symbol string, resolution string, time long", buckets=16)
+
+    @property
+    def started(self) -> bool:
+        return self._marks.last_batch() >= 0
+
+    def mark(self, bars: DataFrame) -> None:
+        """Raise the marks to the newest bars of a table that is stored elsewhere."""
+        self._marks.merge(bars, self._marks.last_batch() + 1, _newest_times)
+
+    def append(self, bars: DataFrame) -> DataFrame:
+        """Store the bars above their marks, each once; return what was stored."""
+        marks = self._marks.read().withColumnRenamed("time", "mark")
+        fresh = bars.dropDuplicates().join(marks, ["symbol", "resolution"], "left").filter("mark is null or time > mark")
+        number, rows = self._bars.stage(fresh.select(*market.BAR_COLUMNS), self._marks.last_batch() + 1)
+        stored = self._bars.spark.read.schema(fresh.select(*market.BAR_COLUMNS).schema).parquet(self._bars.path_of(number))
+        if rows:
+            self._bars.publish(number, rows, "append")
+            self._marks.merge(stored, number, _newest_times)
+        return stored
+
+    def read(self) -> DataFrame:
+        """All stored bars."""
+        last = self._marks.last_batch()
+        numbers = [r.version for r in self._bars.versions().collect() if r.version <= last]
+        return self._bars.spark.read.parquet(*[self._bars.path_of(n) for n in numbers])
+
+
+def _newest_times(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "resolution").agg(F.max("time").alias("time"))
+
+
+def append_new_bars(bars: DataFrame, log: BarLog, cutoff: str = "2025-01-02 12:00:00") -> DataFrame:
+    """Append the bars fetched since ``cutoff`` that are newer than what their symbol had; return those appended.
+
+    Bars fetched before count as stored. They are read once, to set the first marks.
+    """
+    new = F.col("ingest_ts") >= F.to_timestamp(F.lit(cutoff))
+    if not log.started:
+        log.mark(market.normalize_bars(bars.filter(~new)))
+    return log.append(market.normalize_bars(bars.filter(new)))
+
+
 def write_timeframes(minute: DataFrame, root: str) -> int:
     """All coarser timeframes in one pass; each ``timeframe=<label>`` folder is one table."""
     c = resample_all(minute.select("symbol", "time", "open", "high", "low", "close", "volume"), TIMEFRAMES)
@@ -92,5 +146,9 @@ def snapshot_versions(spark: SparkSession, bars: DataFrame, root: str, cutoff: s
 
 # --------------------------------------------------------------------------- job entry points
 
+def bars_incremental_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return append_new_bars(Catalog(spark, base_dir).bars, BarLog(spark, run_folder(spark, "bar_log")))
+
+
 def table_time_travel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_versions(spark, Catalog(spark, base_dir).bars, run_folder(spark, "bars_versions"))

@@ -1,11 +1,15 @@
-"""Batch sinks: snapshot replace, append, dynamic partition overwrite, insert-new-only, compaction."""
+"""Batch sinks: snapshot replace, append, good and rejected rows in one pass, dynamic partition overwrite, insert-new-only, compaction."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+log = logging.getLogger(__name__)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,8 +48,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def clustered(df: DataFrame, cluster_by: str, sort_by: Sequence[str]) -> DataFrame:
-    """Rows of one ``cluster_by`` value kept together and sorted inside each file (min/max skipping)."""
-    return df.repartition(cluster_by).sortWithinPartitions(cluster_by, *sort_by)
+    """Rows in ranges of ``cluster_by`` and the sort columns, sorted inside each file (min/max skipping).
+
+    The ranges come from a sample, so a value with many rows spreads over
+    several files, each with its own stretch of the sort columns.
+    """
+    return df.repartitionByRange(cluster_by, *sort_by).sortWithinPartitions(cluster_by, *sort_by)
+
+
+def write_split(df: DataFrame, path: str, rejected: Column) -> tuple[DataFrame, DataFrame]:
+    """Write good and rejected rows to two tables in one pass; return frames that read them, the good ones first.
+
+    The tables are ``part=good`` and ``part=rejected`` under ``path``. A null verdict counts as good.
+    """
+    obs = Observation("split")
+    part = F.when(rejected, "rejected").otherwise("good")
+    (df.withColumn("part", part).observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("part") == "rejected").alias("rejected"))
+     .write.mode("append").partitionBy("part").parquet(path))
+    log.info("%s: %d rows written, %d of them rejected", path, obs.get["rows"], obs.get["rejected"])
+    stored = df.sparkSession.read.schema(T.StructType([*df.schema, T.StructField("part", T.StringType())])).parquet(path)
+    good, bad = (stored.filter(F.col("part") == p).drop("part") for p in ("good", "rejected"))
+    return good, bad
 
 
 def insert_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> dict:

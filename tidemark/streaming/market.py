@@ -114,7 +114,7 @@ def write_candles(trades: DataFrame, root: str, rows_per_range: int = 200_000_00
     """
     for n in stage_by_time(trades, f"{root}/staged", rows_per_range):
         staged = folder_stream(trades.sparkSession, f"{root}/staged/range={n}", trades.schema, max_files_per_trigger=None)
-        drain(_to_table(candle_stream(staged), root))
+        drain(_to_table(candle_stream(staged), root, "trade_candles"))
     return f"{root}/table"
 
 
@@ -170,7 +170,7 @@ def write_newer_bars(bars: DataFrame, root: str) -> str:
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)  # a stream keeps the kind of store that it is started with
     try:
-        query = _to_table(newer_bars(bars), root)
+        query = _to_table(newer_bars(bars), root, "newer_bars")
     finally:
         spark.conf.set(STATE_STORE, before)
     drain(query)
@@ -179,8 +179,8 @@ def write_newer_bars(bars: DataFrame, root: str) -> str:
 
 # --------------------------------------------------------------------------- job entry points
 
-def _to_table(stream: DataFrame, root: str, mode: str = "append"):
-    return (stream.writeStream.format("parquet").outputMode(mode).option("path", f"{root}/table")
+def _to_table(stream: DataFrame, root: str, name: str, mode: str = "append"):
+    return (stream.writeStream.queryName(name).format("parquet").outputMode(mode).option("path", f"{root}/table")
             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
 
 
