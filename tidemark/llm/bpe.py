@@ -15,7 +15,6 @@ import json
 import re
 import sys
 import unicodedata
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -241,14 +240,25 @@ class LibraryCodec(PieceCodec):
         return self._library.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
 
 
-def codec(vocabulary: bytes, kind: type[PieceCodec] = BpeCodec) -> PieceCodec:
-    """The worker's codec for a vocabulary, built once per process."""
-    return per_worker(f"{kind.__name__}_{zlib.crc32(vocabulary)}_{len(vocabulary)}", lambda: kind(vocabulary))
+class Vocabulary:
+    """A vocabulary file and its codec, which each process builds for itself when it first needs it.
 
+    Sent to the tasks as a broadcast, both leave a worker's memory when its next tasks don't use them.
+    """
+
+    def __init__(self, path: str, kind: type[PieceCodec] = BpeCodec):
+        with open(path, "rb") as f:
+            self._data = f.read()
+        self._kind, self._codec = kind, None
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "_codec": None}
 
-def read_vocabulary(path: str) -> bytes:
-    with open(path, "rb") as f:
-        return f.read()
+    @property
+    def codec(self) -> PieceCodec:
+        if self._codec is None:
+            self._codec = self._kind(self._data)
+        return self._codec
 
 
 def encode_column(model: BpeCodec, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -266,10 +276,10 @@ def round_trip(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", te
     repeated rows each give their own row; other columns are not read. The
     vocabulary file is read once, where the job starts, and sent to the tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = codec(shared.value)
+        model = shared.value.codec
         for batch in slices(batches, "text"):
             ids, at = encode_column(model, batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))

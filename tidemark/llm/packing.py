@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import slices
-from .bpe import LibraryCodec, codec, read_vocabulary
+from .bpe import LibraryCodec, Vocabulary
 
 
 def binary_lengths(total: int, longest: int) -> list[int]:
@@ -37,10 +37,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, longest:
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path, LibraryCodec))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, end = codec(shared.value, LibraryCodec), end_id.to_bytes(4, "little")
+        model, end = shared.value.codec, end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
             row, start, length, total, ids = [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
