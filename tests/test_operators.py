@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.candles import resample, resample_all, trades_to_candles
+from tidemark.operators.candles import resample_all, trades_to_candles
 from tidemark.operators.latest import earliest_by, latest_by
 from tidemark.operators.scd2 import scd2_versions
 from tidemark.operators.sequence import (last_non_null, next_values, previous_values, running_max_with_carry,
@@ -95,14 +95,15 @@ def test_resampling_is_associative(spark):
             rows.append((sym, 1_733_000_000_000 + i * 60_000, o, o + 1, o - 1, o + 0.5, rnd.choice([None, 100, 200])))
     m = spark.createDataFrame(rows, "symbol string, time long, open double, high double, low double, "
                                     "close double, volume long")
-    direct = resample(m, 15).collect()
-    via5 = resample(resample(m, 5), 15).collect()
+    quarter = [(15, "15m")]
+    direct = resample_all(m, quarter).collect()
+    via5 = resample_all(resample_all(m, [(5, "5m")]), quarter).collect()
 
     def key(r):
         return (r.symbol, r.time)
 
     assert sorted(direct, key=key) == sorted(via5, key=key)
-    allf = resample_all(m).filter(F.col("timeframe") == "15m").drop("timeframe").collect()
+    allf = resample_all(m).filter(F.col("timeframe") == "15m").collect()
     assert sorted(allf, key=key) == sorted(direct, key=key)
     assert sum(r.bars for r in direct) == len(rows)
 

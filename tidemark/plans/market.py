@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (clean_symbol, epoch_ms, floor_ms, is_valid_symbol, local_date,
                                  ms_to_ts, nulls_low, symbol_class, utc_date_ms)
 from ..operators import book
-from ..operators.candles import TIMEFRAMES, resample, resample_all, trades_to_candles
+from ..operators.candles import TIMEFRAMES, resample_all, trades_to_candles
 from ..operators.latest import earliest_by, latest_by
 from ..operators.sequence import hour_chunk, previous_values
 from ..session import materialize
@@ -368,7 +368,7 @@ def candle_history_gap_fill(bars: DataFrame, trades: DataFrame) -> DataFrame:
 
 def live_bar_merge(bars: DataFrame, trades: DataFrame, minutes: int = 5) -> DataFrame:
     merged = candle_history_gap_fill(bars, trades)
-    return resample(merged, minutes).select("symbol", "time", "open", "high", "low", "close", "volume")
+    return resample_all(merged, [(minutes, "asked")]).select("symbol", "time", "open", "high", "low", "close", "volume")
 
 
 def finalised_bars(bars: DataFrame, now: str = "2024-12-31 05:00:00") -> DataFrame:
