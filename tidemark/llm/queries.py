@@ -42,7 +42,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Power-of-two training sequences of all documents, each document ending with token 1."""
     pieces = packing.pack_documents(_table(spark, base_dir, "documents"), default_vocabulary(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "bucket_id")
 
 
 def text_comparisons(texts: DataFrame) -> DataFrame:
