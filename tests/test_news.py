@@ -1,11 +1,13 @@
 """News extraction checked against a plain-Python reading of the same pages."""
 
+import hashlib
 import html
+import os
 import re
+import tempfile
+from datetime import datetime
 from urllib.parse import urljoin, urlsplit
 
-import hashlib
-
 from pyspark.sql import functions as F
 
 from tests.frames import data_dir
@@ -72,3 +74,19 @@ def test_feeds_are_bounded_and_ordered(spark):
     for r in trim:
         per[r.source] = per.get(r.source, 0) + r.in_source
     assert all(v == 3 for v in per.values())
+
+
+def test_stored_articles_keep_their_first_sighting(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "articles")
+    # made-up listing pages; the second repeats an article of the first with another title
+    link = '<article><a class="title" href="{}">{}</a></article>'
+    schema = "fetch_id string, source string, list_url string, crawled_at timestamp, http_status int, html string"
+
+    def page(day, html):
+        return spark.createDataFrame([(f"f{day}", "s", "https://n.example/x/", datetime(2025, 1, day), 200, html)], schema)
+
+    assert news.store_articles(page(1, link.format("a", "One")), path).count() == 1
+    news.store_articles(page(2, link.format("../x/a?q=1", "Changed") + link.format("/b/", "Two &amp; more")), path)
+    table = news.store_articles(page(3, "no links"), path)
+    assert sorted((r.url, r.title, r.crawled_at.day) for r in table.collect()) == [
+        ("https://n.example/b", "Two & more", 2), ("https://n.example/x/a", "One", 1)]

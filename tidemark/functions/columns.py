@@ -6,6 +6,8 @@ code generation and are pushed through the optimizer like any other column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def clean_symbol(c) -> Column:
     """Ticker as stored everywhere downstream: trimmed and upper-cased."""
     return F.upper(F.trim(col(c)))

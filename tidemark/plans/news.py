@@ -3,13 +3,20 @@ stable ids, first-sighting de-duplication, bounded feeds."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import once
 from ..functions.text import unescape_entities
 from ..operators.latest import earliest_by
+from ..session import run_folder
+from ..sources.sinks import insert_new
 from ..sources.tables import Catalog
 
+log = logging.getLogger(__name__)
+
 ARTICLE_BLOCK = r"(?s)<article\b[^>]*>(.*?)</article>"
 ANCHOR = r"(?s)<a\b([^>]*)>(.*?)</a>"
 TITLE_CLASS = r"""\bclass\s*=\s*["']([^"']*\s)?title(\s[^"']*)?["']"""
@@ -24,12 +31,12 @@ def absolute_url(href, base) -> Column:
     h = F.trim(F.col(href) if isinstance(href, str) else href)
     b = F.col(base) if isinstance(base, str) else base
     origin = F.regexp_extract(b, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)", 1)
-    scheme = F.regexp_extract(b, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
+    scheme = F.substring_index(b, ":", 1)
     folder = F.regexp_extract(b, r"^([^?#]*/)", 1)
-    return (F.when(h.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*://"), h)
-            .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
-            .when(h.startswith("/"), F.concat(origin, h))
-            .otherwise(F.concat(folder, h)))
+    return once(h, lambda h: (F.when(h.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*://"), h)
+                              .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
+                              .when(h.startswith("/"), F.concat(origin, h))
+                              .otherwise(F.concat(folder, h))))
 
 
 def without_dots(path: Column) -> Column:
@@ -38,18 +45,22 @@ def without_dots(path: Column) -> Column:
         up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
         return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
 
-    parts = F.split(path, "/")
-    return F.when(path.contains("/."), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+    def resolve(path: Column) -> Column:
+        parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+        return F.when(path.contains("/."), F.array_join(parts, "/")).otherwise(path)
+
+    return once(path, resolve)
 
 
 def canonical_url(href, base) -> Column:
     """https, lower-case host without 'www.', no query, fragment or trailing slash."""
-    u = F.regexp_replace(absolute_url(href, base), r"[?#].*$", "")
-    host = F.lower(F.regexp_extract(u, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/]*)", 1))
-    host = F.regexp_replace(host, r"^www\.", "")
-    path = without_dots(F.regexp_extract(u, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*(/.*)?$", 1))
-    path = F.regexp_replace(path, r"/+$", "")
-    return F.concat(F.lit("https://"), host, path)
+    def tidy(rest: Column) -> Column:
+        host = F.regexp_replace(F.lower(F.substring_index(rest, "/", 1)), r"^www\.", "")
+        path = F.rtrim(without_dots(F.regexp_extract(rest, r"^[^/]*(/.*)$", 1)), F.lit("/"))
+        return F.concat(F.lit("https://"), host, path)
+
+    # what follows the scheme, up to the query or fragment
+    return once(F.regexp_extract(absolute_url(href, base), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^?#]*)", 1), tidy)
 
 
 def content_id(url) -> Column:
@@ -67,24 +78,18 @@ def sightings(pages: DataFrame) -> DataFrame:
     """Every article link seen on a successful fetch, with its position on the page."""
     ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
     # the articles, then what is left of the page
-    parts = F.concat(F.regexp_extract_all("html", F.lit(ARTICLE_BLOCK), 1),
-                     F.array(F.regexp_replace("html", ARTICLE_BLOCK, " ")))
-    blocks = ok.select("fetch_id", "source", "list_url", "crawled_at", (F.size(parts) - 1).alias("articles"),
-                       F.posexplode(parts).alias("pos", "block"))
-    blocks = blocks.withColumn("in_article", F.col("pos") < F.col("articles"))
-    anchors = blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ANCHOR), 0)).alias("apos", "a"))
-    attrs = F.regexp_extract("a", ANCHOR, 1)
-    titled = anchors.filter(attrs.rlike(TITLE_CLASS))
-    s = titled.select(
+    inside = F.transform(F.regexp_extract_all("html", F.lit(ARTICLE_BLOCK), 1), lambda b: F.struct(F.lit(True).alias("in_article"), b.alias("html")))
+    outside = F.struct(F.lit(False).alias("in_article"), F.regexp_replace("html", ARTICLE_BLOCK, " ").alias("html"))
+    blocks = ok.select("fetch_id", "source", "list_url", "crawled_at", F.posexplode(F.concat(inside, F.array(outside))).alias("pos", "block"))
+    links = F.arrays_zip(F.regexp_extract_all("block.html", F.lit(ANCHOR), 1).alias("attrs"),
+                         F.regexp_extract_all("block.html", F.lit(ANCHOR), 2).alias("label"))
+    anchors = blocks.select("*", F.posexplode(links).alias("apos", "a")).filter(F.col("a.attrs").rlike(TITLE_CLASS))
+    s = anchors.select(
         "fetch_id", "source", "list_url", "crawled_at", "pos", "apos",
-        F.regexp_extract(attrs, HREF, 1).alias("href"),
-        clean_title(F.regexp_extract("a", ANCHOR, 2)).alias("title"),
-        F.when(F.col("in_article"), F.regexp_extract("block", TIME_ATTR, 1)).otherwise("").alias("__time"))
-    s = s.filter((F.col("title") != "") & (F.col("href") != ""))
-    url = canonical_url("href", "list_url")
-    return s.select(content_id(url).alias("id"), url.alias("url"), "title", "source",
-                    F.when(F.col("__time") != "", F.col("__time").try_cast("timestamp")).alias("published_at"),
-                    "crawled_at", "fetch_id", "pos", "apos")
+        F.regexp_extract("a.attrs", HREF, 1).alias("href"), clean_title("a.label").alias("title"),
+        F.when(F.col("block.in_article"), F.regexp_extract("block.html", TIME_ATTR, 1)).try_cast("timestamp").alias("published_at"))
+    s = s.filter((F.col("title") != "") & (F.col("href") != "")).withColumn("url", canonical_url("href", "list_url"))
+    return s.select(content_id("url").alias("id"), "url", "title", "source", "published_at", "crawled_at", "fetch_id", "pos", "apos")
 
 
 def articles(pages: DataFrame) -> DataFrame:
@@ -94,6 +99,17 @@ def articles(pages: DataFrame) -> DataFrame:
     return first.select("id", "url", "title", "source", "published_at", "crawled_at")
 
 
+def store_articles(pages: DataFrame, path: str) -> DataFrame:
+    """Add the articles of newly crawled pages to the table at ``path`` and return the table.
+
+    The table is made if missing. An article that it holds already stays as it was first seen.
+    """
+    found = articles(pages)
+    counts = insert_new(pages.sparkSession, found, path, "id")
+    log.info("%s: %d new articles, %d skipped", path, counts["new"], counts["skipped"])
+    return pages.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def score(df: DataFrame) -> Column:
     return F.coalesce(df["published_at"], df["crawled_at"])
 
@@ -125,6 +141,10 @@ def _arts(spark: SparkSession, base_dir: str) -> DataFrame:
     return articles(Catalog(spark, base_dir).crawled_pages)
 
 
-def news_ingest_job(spark, base_dir): return _arts(spark, base_dir)
+def news_ingest_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The article table at ``path`` (a new one if not given) after adding the crawled pages."""
+    return store_articles(Catalog(spark, base_dir).crawled_pages, path or f"{run_folder(spark, 'news')}/articles")
+
+
 def news_feed_job(spark, base_dir): return news_feed(_arts(spark, base_dir))
 def news_trim_per_source_job(spark, base_dir): return news_trim(_arts(spark, base_dir))

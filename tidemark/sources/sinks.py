@@ -76,16 +76,13 @@ def insert_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> dict:
 
     Returns {'new': rows inserted, 'skipped': rows already present}.
     """
+    seen, added = Observation("seen"), Observation("added")
+    fresh = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if _exists(spark, path):
-        stored = spark.read.parquet(path).select(key)
-        fresh = df.join(stored, key, "left_anti")
-    else:
-        fresh = df
-    obs = Observation("insert_new")
-    fresh.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    new = int(obs.get.get("rows", 0))
-    total = df.count()
-    return {"new": new, "skipped": total - new}
+        fresh = fresh.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(df.columns)
+    fresh.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    new = int(added.get.get("rows", 0))
+    return {"new": new, "skipped": int(seen.get.get("rows", 0)) - new}
 
 
 def compact(spark: SparkSession, src: str, dst: str, dedup, cluster_by: str = "symbol",
