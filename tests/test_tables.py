@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import data_dir
+from tidemark import session
 from tidemark.plans import market, retail, star, tables
 from tidemark.sources.sinks import clustered, insert_new
 from tidemark.sources.tables import read_table
@@ -76,6 +77,28 @@ def test_minute_rebuild_reports_counts(spark):
     assert again["removed"] == 0
 
 
+def test_jobs_leave_their_tables_behind(spark):
+    base, root = data_dir("sf0.001"), session.checkpoint_root(spark)
+    before = set(os.listdir(root))
+    bars = read_table(spark, base, "bars")
+    assert tables.bars_clean_backfill_job(spark, base).count() == market.clean_bars(bars).count()
+    updated = retail.segment_value_update_job(spark, base)
+    new = {name.split("-")[0]: os.path.join(root, name) for name in set(os.listdir(root)) - before}
+    assert any(d.startswith("resolution=") for d in os.listdir(os.path.join(new["bars"], "bars")))
+    versions = VersionedTable(spark, new["segments"])
+    assert [r.operation for r in versions.versions().collect()] == ["load", "update"]
+    changed = versions.read(0).join(updated, ["user_id", "segment"], "left_anti")
+    assert changed.count() == updated.where("changed").count() == changed.where("segment = 'VIP'").count() > 0
+
+
+def test_gold_refresh_job_returns_only_the_days_it_replaced(spark):
+    base, path = data_dir("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="run-"), "gold")
+    full = tables.write_gold(market.gold_daily_summary(read_table(spark, base, "bars"), read_table(spark, base, "securities")), path)
+    alone = tables.gold_incremental_refresh_job(spark, base)
+    assert sorted(tables.gold_incremental_refresh_job(spark, base, path).collect()) == sorted(alone.collect())
+    assert 0 < alone.count() < full == spark.read.parquet(path).count()
+
+
 def test_build_order_and_key_failures(spark):
     order = star.build_order(["fact_order_service"])
     assert order.index("dim_customer_profile") < order.index("fact_order_service")

@@ -36,22 +36,22 @@ JOBS = {
     "payload_schema_check": schemas.payload_schema_check_job,
     "segment_value_update": retail.segment_value_update_job,
     # market
-    "bars_clean_backfill": market.bars_clean_backfill_job,
+    "bars_clean_backfill": tables.bars_clean_backfill_job,
     "bars_incremental_append": tables.bars_incremental_append_job,
-    "candles_resample": market.candles_resample_job,
+    "candles_resample": tables.candles_resample_job,
     "daily_bar_gaps": market.daily_bar_gaps_job,
     "feed_trades_normalise": feed.feed_trades_normalise_job,
     "feed_quotes_normalise": feed.feed_quotes_normalise_job,
     "market_index_daily": feed.market_index_daily_job,
     "expected_price_latest": feed.expected_price_latest_job,
-    "minute_bar_dedup_rebuild": market.minute_bar_dedup_rebuild_job,
+    "minute_bar_dedup_rebuild": tables.minute_bar_dedup_rebuild_job,
     "bar_table_compaction": market.bar_table_compaction_job,
     "compaction_reconcile": market.compaction_reconcile_job,
     "stale_trade_report": market.stale_trade_report_job,
     "table_file_stats": market.table_file_stats_job,
     "trades_to_minute_candles": market.trades_to_minute_candles_job,
-    "gold_daily_summary": market.gold_daily_summary_job,
-    "gold_incremental_refresh": market.gold_incremental_refresh_job,
+    "gold_daily_summary": tables.gold_daily_summary_job,
+    "gold_incremental_refresh": tables.gold_incremental_refresh_job,
     "daily_summary_lookup": market.daily_summary_lookup_job,
     "top_movers": market.top_movers_job,
     "sector_summary": market.sector_summary_job,

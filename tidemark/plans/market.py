@@ -9,7 +9,7 @@ scaled down, redelivered trades are dropped.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -255,10 +255,15 @@ def gold_between(bars: DataFrame, securities: DataFrame, first, last, band: floa
     return gold_from_daily(d, sector_map(securities), band).filter(F.col("trade_date") >= first)
 
 
+def window_days(as_of: str = "2024-12-31", days: int = 5) -> tuple[date, date]:
+    """First and last of the ``days`` days up to ``as_of``."""
+    end = datetime.fromisoformat(as_of).date()
+    return end - timedelta(days=days - 1), end
+
+
 def gold_window(bars: DataFrame, securities: DataFrame, as_of: str = "2024-12-31", days: int = 5) -> DataFrame:
     """Gold rows of the ``days`` days up to ``as_of``."""
-    end = datetime.fromisoformat(as_of).date()
-    return gold_between(bars, securities, end - timedelta(days=days - 1), end)
+    return gold_between(bars, securities, *window_days(as_of, days))
 
 
 def on_date(gold: DataFrame, date: str | None = None) -> DataFrame:
@@ -631,22 +636,10 @@ def sort_board(board: DataFrame, column: str, ascending: bool = True) -> DataFra
 
 # --------------------------------------------------------------------------- job entry points
 
-def bars_clean_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_bars(Catalog(spark, base_dir).bars)
-
-
 def daily_bar_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_bar_gaps(Catalog(spark, base_dir).bars)
 
 
-def candles_resample_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return candles_resample(Catalog(spark, base_dir).bars)
-
-
-def minute_bar_dedup_rebuild_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return minute_bar_dedup(Catalog(spark, base_dir).bars)
-
-
 def bar_table_compaction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return compact_bars(Catalog(spark, base_dir).bars)
 
@@ -679,15 +672,6 @@ def _latest_gold(spark: SparkSession, base_dir: str) -> tuple:
     return gold_between(c.bars, c.securities, day, day), day
 
 
-def gold_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _gold(spark, base_dir)
-
-
-def gold_incremental_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = Catalog(spark, base_dir)
-    return gold_window(c.bars, c.securities)
-
-
 def daily_summary_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_summary_lookup(*_latest_gold(spark, base_dir))
 

@@ -3,6 +3,8 @@ one-minute rebuild, compaction and versioned snapshots with time travel."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ..sources.tables import Catalog
 from ..sources.versions import VersionedTable
 from . import market
 
+log = logging.getLogger(__name__)
+
 
 def append_clean_bars(bars: DataFrame, root: str) -> dict:
     """Clean bars appended to ``root`` partitioned by resolution; rows with bad time counted."""
@@ -65,15 +69,15 @@ def _newest_times(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "resolution").agg(F.max("time").alias("time"))
 
 
-def append_new_bars(bars: DataFrame, log: BarLog, cutoff: str = "2025-01-02 12:00:00") -> DataFrame:
+def append_new_bars(bars: DataFrame, store: BarLog, cutoff: str = "2025-01-02 12:00:00") -> DataFrame:
     """Append the bars fetched since ``cutoff`` that are newer than what their symbol had; return those appended.
 
     Bars fetched before count as stored. They are read once, to set the first marks.
     """
     new = F.col("ingest_ts") >= F.to_timestamp(F.lit(cutoff))
-    if not log.started:
-        log.mark(market.normalize_bars(bars.filter(~new)))
-    return log.append(market.normalize_bars(bars.filter(new)))
+    if not store.started:
+        store.mark(market.normalize_bars(bars.filter(~new)))
+    return store.append(market.normalize_bars(bars.filter(new)))
 
 
 def write_timeframes(minute: DataFrame, root: str) -> int:
@@ -83,9 +87,7 @@ def write_timeframes(minute: DataFrame, root: str) -> int:
 
 
 def write_gold(gold: DataFrame, path: str) -> int:
-    """Gold rows written partitioned by trade_date, each date's file sorted by symbol; no write on empty input."""
-    if gold.isEmpty():
-        return 0
+    """Replace the trade dates that ``gold`` has, each date's file sorted by symbol; an empty input replaces nothing."""
     out = gold.repartition("trade_date").sortWithinPartitions("trade_date", "symbol")
     return overwrite_partitions(out, path, ["trade_date"])
 
@@ -146,6 +148,52 @@ def snapshot_versions(spark: SparkSession, bars: DataFrame, root: str, cutoff: s
 
 # --------------------------------------------------------------------------- job entry points
 
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    """A stored table with the columns of the frame that was written to it."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)
+
+
+def bars_clean_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bar table, partitioned by resolution, after appending all clean bars."""
+    bars, path = Catalog(spark, base_dir).bars, f"{run_folder(spark, 'bars')}/bars"
+    counts = append_clean_bars(bars, path)
+    log.info("%s: %d bars written, %d without a valid time", path, counts["rows"], counts["bad_time_rows"])
+    return _stored(market.clean_bars(bars), path)
+
+
+def candles_resample_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The candle tables, one per timeframe, made from the one-minute bars."""
+    bars, path = Catalog(spark, base_dir).bars, f"{run_folder(spark, 'candles')}/candles"
+    write_timeframes(market.minute_bars(bars), path)
+    return _stored(market.candles_resample(bars), path)
+
+
+def minute_bar_dedup_rebuild_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-minute table after its rebuild; the coarser tables lie beside it."""
+    bars, root = Catalog(spark, base_dir).bars, run_folder(spark, "minute_rebuild")
+    counts = rebuild_minute_tables(spark, bars, root)
+    log.info("%s: %d rows before, %d kept, %d removed", root, counts["rows_before"], counts["kept"], counts["removed"])
+    kept = market.minute_bar_dedup(bars)
+    return _stored(kept, f"{root}/bars_1m") if counts["written"] else kept
+
+
+def gold_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold table, partitioned by trade date."""
+    raw, path = Catalog(spark, base_dir), f"{run_folder(spark, 'gold')}/daily"
+    gold = market.gold_daily_summary(raw.bars, raw.securities)
+    write_gold(gold, path)
+    return _stored(gold, path)
+
+
+def gold_incremental_refresh_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The newest days of the gold table at ``path`` (a new one if not given) after replacing them; other days stay."""
+    raw, path = Catalog(spark, base_dir), path or f"{run_folder(spark, 'gold')}/daily"
+    days = market.gold_window(raw.bars, raw.securities)
+    refresh_gold(raw.bars, raw.securities, path)
+    first, last = market.window_days()
+    return _stored(days, path).filter(F.col("trade_date").between(first, last))
+
+
 def bars_incremental_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_new_bars(Catalog(spark, base_dir).bars, BarLog(spark, run_folder(spark, "bar_log")))
 
