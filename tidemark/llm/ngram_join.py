@@ -101,14 +101,19 @@ def _total_counts(parts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, n: int, threshold: float, ranks, part: int) -> DataFrame:
-    """The prefix shingles of every set that belong to one of ``_PARTS`` parts, with their place in the set's order."""
+    """The prefix shingles of every set that belong to one of ``_PARTS`` parts, with their place in the set's order.
+
+    A task gives each set once, however many copies of a text it reads.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, "text", max_bytes=1 << 20):
             tokens, nodes, sizes = [np.zeros(0, np.uint64)], [], []
             for shingles in shingle_sets(batch.column("text"), n):
-                if size := len(shingles):
+                if (size := len(shingles)) and (node := set_key(shingles)) not in seen:
+                    seen.add(node)
                     tokens.append(rare_first(shingles, ranks.value)[:size - math.ceil(threshold * size - 1e-9) + 1])
-                    nodes.append(set_key(shingles))
+                    nodes.append(node)
                     sizes.append(size)
             counts = np.array([len(t) for t in tokens[1:]], np.int64)
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

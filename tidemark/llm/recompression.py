@@ -10,6 +10,10 @@ symbols inside, wherever they stand.
 Every window of words picks the longest symbol that its own words determine.
 Spark gathers these symbols over all documents; a window whose symbol occurs in
 one document only cannot repeat. The others are compared as whole windows.
+
+A passage may stand in a large share of all texts. A sample shows which symbols
+are that common. Their windows are reduced to the smallest id before they are
+shuffled, so no task receives all rows of one of them.
 """
 
 from __future__ import annotations
@@ -22,10 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrow import slices
-from .stored import Scratch
+from .stored import Scratch, sized
 from .words import mix, ngram_hashes, word_hashes
 
 ROUNDS = 4
+SAMPLE = 2_000  # texts, about, in which common symbols are looked for
+COMMON = 20  # stretches of a common symbol in them
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -107,6 +113,15 @@ def _symbols(docs: DataFrame, span: int) -> DataFrame:
     return docs.mapInArrow(run, f"symbol long, id {docs.schema['id'].dataType.simpleString()}, first int, count int")
 
 
+def _common_symbols(docs: DataFrame, span: int, count: int) -> DataFrame:
+    """Symbols that are frequent in a sample of the texts.
+
+    They only decide how rows are dealt to tasks; results don't depend on them.
+    """
+    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // SAMPLE))) == 0)
+    return _symbols(sample, span).groupBy("symbol").count().where(F.col("count") >= COMMON).select("symbol", F.lit(True).alias("common"))
+
+
 def _windows(docs: DataFrame, span: int) -> DataFrame:
     """Hashes of the windows in the listed stretches of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,18 +178,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     own words. A row with a null id is left whole and removes nothing from others.
     """
     scratch = Scratch(docs.sparkSession, "recompression")
-    ids = docs.select(F.col(id_col).alias("id"))
-    repeated = ids.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count()
+    named = docs.where(F.col(id_col).isNotNull())
+    count, most = named.groupBy(F.col(id_col).alias("id")).count().agg(F.sum("count"), F.max("count")).first()
     # the id alone tells rows apart, unless some ids repeat
+    repeated = (most or 0) > 1
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col)) if repeated else F.col(id_col)
     order = "id.id" if repeated else "id"
-    texts = docs.where(F.col(id_col).isNotNull()).select(key.alias("id"), F.col(text_col).alias("text"))
-    alike = Window.partitionBy("symbol")
-    stretches = scratch.put(_symbols(texts, span)
+    texts = named.select(key.alias("id"), F.col(text_col).alias("text"))
+
+    # rows of a common symbol are spread over tasks, as nothing has to be found out about it
+    common = sized(scratch.put(_common_symbols(texts, span, count or 0)))
+    alike = Window.partitionBy("symbol", F.when(F.col("common"), F.xxhash64("id")))
+    stretch = F.struct("first", "count")
+    stretches = scratch.put(_symbols(texts, span).join(common, "symbol", "left")
                             .withColumns({"low": F.min(order).over(alike), "high": F.max(order).over(alike)})
-                            .where("low < high").groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("stretches")))
-    same = Window.partitionBy("one", "two")
-    repeats = (_windows(texts.join(stretches, "id"), span).withColumn("low", F.min(order).over(same)).where(F.col("low") < F.col(order))
-               .groupBy("id").agg(F.collect_list("first").alias("windows")))
+                            .where("common or low < high").groupBy("id")
+                            .agg(F.collect_list(F.when(F.col("common").isNull(), stretch)).alias("rare"),
+                                 F.collect_list(F.when(F.col("common"), stretch)).alias("common")))
+
+    def windows(kind: str) -> DataFrame:
+        return _windows(texts.join(stretches.where(F.size(kind) > 0).select("id", F.col(kind).alias("stretches")), "id"), span)
+
+    # equal windows have the same symbol, so they are all among the rare or all among the common ones
+    rare = windows("rare").withColumn("low", F.min(order).over(Window.partitionBy("one", "two")))
+    often = scratch.put(windows("common"))
+    least = scratch.put(often.groupBy("one", "two").agg(F.min(order).alias("low")))
+    found = rare.unionByName(often.join(sized(least), ["one", "two"])).where(F.col("low") < F.col(order))
+    repeats = found.groupBy("id").agg(F.collect_list("first").alias("windows"))
     rows = docs.select(key.alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
     return _cut(rows.join(scratch.put(repeats), "id", "left"), span).select("row.*", "n_words", "n_removed", "kept")
