@@ -7,6 +7,7 @@ import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 
 def per_worker(key: str, build: Callable[[], object]):
@@ -21,6 +22,12 @@ def per_worker(key: str, build: Callable[[], object]):
     return getattr(store, key)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand Python at most 1,000 rows or 8 MB at a time, so executors and workers hold less text at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, max_rows: int = 1000,
            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the column ``text`` of each piece stays near ``max_bytes``; one row is never cut."""

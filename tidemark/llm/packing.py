@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrow import slices
+from .arrow import slices, small_batches
 from .bpe import LibraryCodec, Vocabulary
 
 
@@ -59,12 +59,13 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, longest:
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path, LibraryCodec))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, end = shared.value.codec, end_id.to_bytes(4, "little")
         buckets = Buckets(bucket_tokens, TaskContext.get().partitionId() << 33)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_bytes=2 << 20):
             row, start, length, total, bucket, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 coded = (model.encode(text) if text else b"") + end

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from .arrow import small_batches
 
 #: A table of a few numbers per row is sent to every task only up to this many rows.
 BROADCAST_ROWS = 500_000
@@ -26,6 +27,7 @@ class Scratch:
     """
 
     def __init__(self, spark, name: str):
+        small_batches(spark)
         self._spark, self._folder, self._count = spark, run_folder(spark, name), 0
 
     def put(self, df: DataFrame) -> DataFrame:
