@@ -49,6 +49,21 @@ def test_fleet_tables_partition_the_bronze_rows(spark):
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_batches_follow_the_size_of_the_messages_and_not_the_number_of_files(spark, tmp_path):
+    read_table(spark, data_dir("sf0.01"), "retail_messages").repartition(12).write.parquet(f"{tmp_path}/retail_messages.parquet")
+    largest = max(os.path.getsize(f) for f in (tmp_path / "retail_messages.parquet").glob("*.parquet"))
+    want = retail.bronze_rows(read_table(spark, data_dir("sf0.01"), "retail_messages")).where("event_source = 'orders.v1'")
+
+    def batches(name, **cap):
+        spec = bronze.StreamSpec("orders.v1", f"{tmp_path}/{name}/table", f"{tmp_path}/{name}/checkpoint", **cap)
+        report = bronze.run_fleet(spark, str(tmp_path), [spec])["orders.v1"]
+        assert not diff(rows_of_spark(bronze.read_bronze(spark, spec.table)), rows_of_spark(want))
+        return sum(b["input_rows"] > 0 for b in report)
+
+    assert batches("whole") == 1
+    assert 3 <= batches("capped", max_bytes_per_trigger=4 * largest) <= 4
+
+
 def test_trade_dedup_stream_keeps_first_delivery(spark):
     got = JOBS["stream_trade_dedup"](spark, data_dir("sf0.01"))
     trades = read_table(spark, data_dir("sf0.01"), "trades")

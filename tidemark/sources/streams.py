@@ -1,8 +1,9 @@
 """Stream sources over Parquet files.
 
 The production feeds are message topics; the same jobs read a folder of
-Parquet files as a stream here. The per-trigger cap is ``maxFilesPerTrigger``
-(the file-source counterpart of a per-batch offset cap).
+Parquet files as a stream here. The per-trigger cap counts files or their bytes
+(the file-source counterparts of a per-batch offset cap). Every batch has a fixed
+cost, so a table of many small files should be capped by bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from ..session import use_utc
 from .tables import SCHEMAS, table_path
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream of table ``name`` stored as ``<base_dir>/<name>.parquet``, one file or a folder of part files (explicit schema).
 
     Part files are in no order of arrival, so only streams that give the same
@@ -22,7 +23,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     """
     path = table_path(base_dir, name)
     if _is_folder(spark, path):
-        return folder_stream(spark, path, SCHEMAS[name], max_files_per_trigger)
+        return folder_stream(spark, path, SCHEMAS[name], None, max_bytes_per_trigger)
     use_utc(spark)
     return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
@@ -33,10 +34,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
-def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream of every Parquet file landing in ``path``; without a cap, all files there are one batch."""
+def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = 1,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of every Parquet file landing in ``path``, capped by files or by bytes; without a cap, all files there are one batch."""
     use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)

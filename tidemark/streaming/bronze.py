@@ -25,6 +25,8 @@ RETAIL_TOPICS = ["orders.v1", "payments.v1", "shipments.v1", "inventory-changes.
                  "cdc.shop.users", "cdc.shop.customer_segments", "cdc.shop.products", "cdc.shop.suppliers",
                  "cdc.shop.warehouses", "cdc.shop.warehouse_inventory"]
 STORED_ID = ["event_source", "partition", "offset"]
+# Size of the files that a batch reads, so that the number of batches follows the data and not how many files hold it.
+BATCH_BYTES = 128 << 20
 
 
 def append_new(table: str):
@@ -61,10 +63,10 @@ def read_bronze(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest_retail(spark: SparkSession, base_dir: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int = 1, starting: str = "earliest"):
+                  max_bytes_per_trigger: int = BATCH_BYTES, starting: str = "earliest"):
     """Run the bronze ingest of all topics until the source is drained; return the batch report."""
     check_checkpoint(spark, checkpoint, starting)
-    raw = table_stream(spark, base_dir, "retail_messages", max_files_per_trigger)
+    raw = table_stream(spark, base_dir, "retail_messages", max_bytes_per_trigger)
     return drain(start_bronze(raw, table, checkpoint, "bronze_retail"))
 
 
@@ -74,7 +76,7 @@ class StreamSpec:
     topic: str
     table: str
     checkpoint: str
-    max_files_per_trigger: int = 1
+    max_bytes_per_trigger: int = BATCH_BYTES
     starting: str = "earliest"
 
 
@@ -88,7 +90,7 @@ def run_fleet(spark: SparkSession, base_dir: str, specs: list[StreamSpec]) -> di
     queries = []
     for spec in specs:
         check_checkpoint(spark, spec.checkpoint, spec.starting)
-        raw = table_stream(spark, base_dir, "retail_messages", spec.max_files_per_trigger)
+        raw = table_stream(spark, base_dir, "retail_messages", spec.max_bytes_per_trigger)
         raw = raw.filter(F.col("topic") == F.lit(spec.topic))
         queries.append((spec, start_bronze(raw, spec.table, spec.checkpoint,
                                            f"bronze_{spec.topic.replace('.', '_').replace('-', '_')}")))
