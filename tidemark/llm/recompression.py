@@ -185,6 +185,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col)) if repeated else F.col(id_col)
     order = "id.id" if repeated else "id"
     texts = named.select(key.alias("id"), F.col(text_col).alias("text"))
+    gather = F.collect_set if repeated else F.collect_list  # rows with the same id and text list the same windows
 
     # rows of a common symbol are spread over tasks, as nothing has to be found out about it
     common = sized(scratch.put(_common_symbols(texts, span, count or 0)))
@@ -193,8 +194,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stretches = scratch.put(_symbols(texts, span).join(common, "symbol", "left")
                             .withColumns({"low": F.min(order).over(alike), "high": F.max(order).over(alike)})
                             .where("common or low < high").groupBy("id")
-                            .agg(F.collect_list(F.when(F.col("common").isNull(), stretch)).alias("rare"),
-                                 F.collect_list(F.when(F.col("common"), stretch)).alias("common")))
+                            .agg(gather(F.when(F.col("common").isNull(), stretch)).alias("rare"),
+                                 gather(F.when(F.col("common"), stretch)).alias("common")))
 
     def windows(kind: str) -> DataFrame:
         return _windows(texts.join(stretches.where(F.size(kind) > 0).select("id", F.col(kind).alias("stretches")), "id"), span)
@@ -204,6 +205,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     often = scratch.put(windows("common"))
     least = scratch.put(often.groupBy("one", "two").agg(F.min(order).alias("low")))
     found = rare.unionByName(often.join(sized(least), ["one", "two"])).where(F.col("low") < F.col(order))
-    repeats = found.groupBy("id").agg(F.collect_list("first").alias("windows"))
+    repeats = found.groupBy("id").agg(gather("first").alias("windows"))
     rows = docs.select(key.alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
     return _cut(rows.join(scratch.put(repeats), "id", "left"), span).select("row.*", "n_words", "n_removed", "kept")
