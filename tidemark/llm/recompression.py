@@ -9,11 +9,14 @@ symbols inside, wherever they stand.
 
 Every window of words picks the longest symbol that its own words determine.
 Spark gathers these symbols over all documents; a window whose symbol occurs in
-one document only cannot repeat. The others are compared as whole windows.
+one document only cannot repeat. Neighbouring windows with one symbol form a
+stretch. If a document with a smaller id has the same stretch, all its windows
+repeat; only the windows of the other stretches are compared one by one.
 
 A passage may stand in a large share of all texts. A sample shows which symbols
-are that common. Their windows are reduced to the smallest id before they are
-shuffled, so no task receives all rows of one of them.
+are that common. Their stretches are dealt to several tasks, each of which leaves
+one copy to be compared, and their windows are reduced to the smallest id before
+they are shuffled, so no task receives all rows of one of them.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from .words import mix, ngram_hashes, word_hashes
 ROUNDS = 4
 SAMPLE = 2_000  # texts, about, in which common symbols are looked for
 COMMON = 20  # stretches of a common symbol in them
+SHARES = 64  # parts into which the stretches of a common symbol are dealt
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -95,7 +99,7 @@ def window_symbols(words: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
 
 
 def _symbols(docs: DataFrame, span: int) -> DataFrame:
-    """Stretches of windows that pick one symbol: ``symbol``, ``id``, ``first`` window and ``count``."""
+    """Stretches of windows that pick one symbol: ``symbol``, ``content`` (a hash of all words), ``id``, ``first`` window and ``count``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", max_bytes=1 << 20):
             words, at = word_hashes(batch.column("text"))
@@ -105,12 +109,14 @@ def _symbols(docs: DataFrame, span: int) -> DataFrame:
             picked, doc = picked[windows], doc[windows]
             new = np.flatnonzero(np.concatenate([[True], (picked[1:] != picked[:-1]) | (doc[1:] != doc[:-1])])[:len(picked)])
             counts = np.diff(np.append(new, len(picked)))
+            place = (np.arange(len(picked)) - np.repeat(new, counts)).astype(np.uint64)
+            content = np.add.reduceat(mix(ngram_hashes(words, span)[windows] + place * _LEFT), new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(picked[new].view(np.int64)), batch.column("id").take(pa.array(doc[new])),
+                [pa.array(picked[new].view(np.int64)), pa.array(content.view(np.int64)), batch.column("id").take(pa.array(doc[new])),
                  pa.array((windows[new] - at[doc[new]]).astype(np.int32)), pa.array(counts.astype(np.int32))],
-                ["symbol", "id", "first", "count"])
+                ["symbol", "content", "id", "first", "count"])
 
-    return docs.mapInArrow(run, f"symbol long, id {docs.schema['id'].dataType.simpleString()}, first int, count int")
+    return docs.mapInArrow(run, f"symbol long, content long, id {docs.schema['id'].dataType.simpleString()}, first int, count int")
 
 
 def _common_symbols(docs: DataFrame, span: int, count: int) -> DataFrame:
@@ -187,15 +193,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = named.select(key.alias("id"), F.col(text_col).alias("text"))
     gather = F.collect_set if repeated else F.collect_list  # rows with the same id and text list the same windows
 
-    # rows of a common symbol are spread over tasks, as nothing has to be found out about it
     common = sized(scratch.put(_common_symbols(texts, span, count or 0)))
-    alike = Window.partitionBy("symbol", F.when(F.col("common"), F.xxhash64("id")))
+    alike = Window.partitionBy("symbol", "share")
+    same = Window.partitionBy("symbol", "share", "content", "count")
     stretch = F.struct("first", "count")
+    single = F.col("low") == F.col(order)  # no smaller id is known to have the whole stretch
     stretches = scratch.put(_symbols(texts, span).join(common, "symbol", "left")
+                            .withColumn("share", F.when(F.col("common"), F.pmod(F.xxhash64("id"), F.lit(SHARES))))
                             .withColumns({"low": F.min(order).over(alike), "high": F.max(order).over(alike)})
-                            .where("common or low < high").groupBy("id")
-                            .agg(gather(F.when(F.col("common").isNull(), stretch)).alias("rare"),
-                                 gather(F.when(F.col("common"), stretch)).alias("common")))
+                            .where("common or low < high")
+                            .withColumn("low", F.min(order).over(same))
+                            .withColumns({"least": F.min(F.when(single, F.col(order))).over(alike),
+                                          "most": F.max(F.when(single, F.col(order))).over(alike)})
+                            .where(~single | F.col("common") | (F.col("least") < F.col("most"))).groupBy("id")
+                            .agg(gather(F.when(~single, stretch)).alias("whole"),
+                                 gather(F.when(single & F.col("common").isNull(), stretch)).alias("rare"),
+                                 gather(F.when(single & F.col("common"), stretch)).alias("common")))
 
     def windows(kind: str) -> DataFrame:
         return _windows(texts.join(stretches.where(F.size(kind) > 0).select("id", F.col(kind).alias("stretches")), "id"), span)
@@ -205,6 +218,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     often = scratch.put(windows("common"))
     least = scratch.put(often.groupBy("one", "two").agg(F.min(order).alias("low")))
     found = rare.unionByName(often.join(sized(least), ["one", "two"])).where(F.col("low") < F.col(order))
-    repeats = found.groupBy("id").agg(gather("first").alias("windows"))
+    whole = stretches.where(F.size("whole") > 0).select("id", F.flatten(F.transform(
+        "whole", lambda s: F.sequence(s["first"], s["first"] + s["count"] - 1))).alias("windows"))
+    repeats = (found.groupBy("id").agg(gather("first").alias("windows")).unionByName(whole)
+               .groupBy("id").agg(F.flatten(F.collect_list("windows")).alias("windows")))
     rows = docs.select(key.alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *keep).alias("row"))
     return _cut(rows.join(scratch.put(repeats), "id", "left"), span).select("row.*", "n_words", "n_removed", "kept")
