@@ -99,7 +99,7 @@ def window_symbols(words: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
 
 
 def _symbols(docs: DataFrame, span: int) -> DataFrame:
-    """Stretches of windows that pick one symbol: ``symbol``, ``content`` (a hash of all words), ``id``, ``first`` window and ``count``."""
+    """Stretches of at most ``span`` windows that pick one symbol: ``symbol``, ``content`` (a hash of all words), ``id``, ``first`` window and ``count``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", max_bytes=1 << 20):
             words, at = word_hashes(batch.column("text"))
@@ -108,9 +108,11 @@ def _symbols(docs: DataFrame, span: int) -> DataFrame:
             windows = np.flatnonzero(np.arange(len(words)) + span <= at[doc + 1])
             picked, doc = picked[windows], doc[windows]
             new = np.flatnonzero(np.concatenate([[True], (picked[1:] != picked[:-1]) | (doc[1:] != doc[:-1])])[:len(picked)])
+            # only words that recur over and over give longer stretches; in pieces, runs of any length are alike
+            place = (np.arange(len(picked)) - np.repeat(new, np.diff(np.append(new, len(picked))))) % span
+            new = np.flatnonzero(place == 0)
             counts = np.diff(np.append(new, len(picked)))
-            place = (np.arange(len(picked)) - np.repeat(new, counts)).astype(np.uint64)
-            content = np.add.reduceat(mix(ngram_hashes(words, span)[windows] + place * _LEFT), new)
+            content = np.add.reduceat(mix(ngram_hashes(words, span)[windows] + place.astype(np.uint64) * _LEFT), new)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(picked[new].view(np.int64)), pa.array(content.view(np.int64)), batch.column("id").take(pa.array(doc[new])),
                  pa.array((windows[new] - at[doc[new]]).astype(np.int32)), pa.array(counts.astype(np.int32))],
