@@ -226,7 +226,9 @@ class BpeCodec(PieceCodec):
 
 
 class LibraryCodec(PieceCodec):
-    """The same ids with pieces encoded by the ``tiktoken`` library, which is faster and needs less memory."""
+    """The same ids from the ``tiktoken`` library, which takes whole texts: faster, and no pieces are kept."""
+
+    _PATTERN = r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
@@ -234,11 +236,17 @@ class LibraryCodec(PieceCodec):
         spec = json.loads(vocabulary)
         super().__init__(spec)
         ranks = {word.encode("latin-1"): i for word, i in _tokens(spec).items()}
-        self._library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._library = tiktoken.Encoding("pieces", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode_piece(self, piece: str) -> bytes:
         return self._library.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
 
+    def _encode_plain(self, text: str) -> bytes:
+        try:
+            return self.encode_piece(text)
+        except ValueError:  # white space before a word is too long for the library's pattern, but not as a piece of its own
+            return b"".join(map(self.encode_piece, self.pieces(text)))
+
 
 class Vocabulary:
     """A vocabulary file and its codec, which each process builds for itself when it first needs it.
